@@ -1,0 +1,32 @@
+"""Join helpers that only broadcast a side whose row count is proven small.
+
+Dimension joins on stored tables need no hint: the planner broadcasts a side only when its
+file-based size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a
+sort-merge join otherwise, while adaptive execution re-plans from runtime sizes. The helper below
+covers derived tables whose bound comes from a stored table, such as per-key statistics limited
+to the keys of a dimension.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived side may have to be broadcast explicitly.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("carestar.broadcast.maxRows", None)
+    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+
+
+def broadcast_within(df: DataFrame, bound: DataFrame) -> DataFrame:
+    """Broadcast ``df`` when ``bound`` (which has at least as many rows as ``df``) is small.
+
+    ``bound`` is normally a stored dimension whose count Parquet answers from file footers.
+    Beyond the limit ``df`` is returned as is and joins by shuffle.
+    """
+    if bound.count() <= broadcast_limit(df):
+        return F.broadcast(df)
+    return df
