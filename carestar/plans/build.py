@@ -330,3 +330,51 @@ def staging_load_from_files(spark: SparkSession, path: str, root: str) -> DataFr
     """Load delimited files at ``path`` into typed staging under ``root`` and return the table."""
     load_staging(spark, path, root)
     return publish.read_published(spark, root, "staging").orderBy("source_row_id")
+
+
+_KEPT_SQL = " AND ".join(
+    f"{c} IS NOT NULL"
+    for c in ("name", "gender", "blood_type", "medical_condition", "doctor", "hospital", "insurance_provider", "medication")
+)
+
+SURROGATE_KEYS_SQL = "SELECT source_row_id, row_number() OVER (ORDER BY source_row_id) AS row_key FROM admission_records"
+
+STAR_BUILD_SQL = f"""
+SELECT source_row_id, row_number() OVER (ORDER BY source_row_id) AS admission_id, name AS patient_name, gender,
+       blood_type, doctor AS doctor_name, hospital AS hospital_name, insurance_provider AS provider_name,
+       medical_condition AS condition_name, medication AS medication_name, age AS patient_age,
+       date_of_admission AS admission_date, discharge_date, admission_type, room_number, billing_amount,
+       test_results, CAST(discharge_date - date_of_admission AS INTEGER) AS length_of_stay
+FROM admission_records WHERE {_KEPT_SQL}
+"""
+
+
+def _dimension_sql(dim: Dimension) -> str:
+    cols = ", ".join(f"{s} AS {c}" for s, c in zip(dim.sources, dim.columns))
+    order = ", ".join(f"{c} NULLS LAST" for c in dim.columns)
+    return (
+        f"SELECT row_number() OVER (ORDER BY {order}) AS {dim.key}, {', '.join(dim.columns)} "
+        f"FROM (SELECT DISTINCT {cols} FROM admission_records WHERE {dim.sources[0]} IS NOT NULL)"
+    )
+
+
+DIM_PATIENTS_BUILD_SQL = _dimension_sql(DIMENSIONS[0])
+DIM_DOCTORS_BUILD_SQL = _dimension_sql(DIMENSIONS[1])
+DIM_HOSPITALS_BUILD_SQL = _dimension_sql(DIMENSIONS[2])
+DIM_INSURANCE_BUILD_SQL = _dimension_sql(DIMENSIONS[3])
+DIM_CONDITIONS_BUILD_SQL = _dimension_sql(DIMENSIONS[4])
+DIM_MEDICATIONS_BUILD_SQL = _dimension_sql(DIMENSIONS[5])
+
+FACT_ADMISSIONS_BUILD_SQL = f"""
+WITH p AS ({DIM_PATIENTS_BUILD_SQL}), d AS ({DIM_DOCTORS_BUILD_SQL}), h AS ({DIM_HOSPITALS_BUILD_SQL}),
+     i AS ({DIM_INSURANCE_BUILD_SQL}), c AS ({DIM_CONDITIONS_BUILD_SQL}), m AS ({DIM_MEDICATIONS_BUILD_SQL})
+SELECT r.source_row_id, row_number() OVER (ORDER BY r.source_row_id) AS admission_id, p.patient_id,
+       d.doctor_id, h.hospital_id, i.insurance_id, c.condition_id, m.medication_id, r.age AS patient_age,
+       r.date_of_admission AS admission_date, r.discharge_date, r.admission_type, r.room_number,
+       r.billing_amount, r.test_results, CAST(r.discharge_date - r.date_of_admission AS INTEGER) AS length_of_stay
+FROM admission_records r
+JOIN p ON r.name = p.name AND r.gender = p.gender AND r.blood_type = p.blood_type
+JOIN d ON r.doctor = d.doctor_name JOIN h ON r.hospital = h.hospital_name
+JOIN i ON r.insurance_provider = i.provider_name JOIN c ON r.medical_condition = c.condition_name
+JOIN m ON r.medication = m.medication_name
+"""

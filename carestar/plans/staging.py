@@ -406,3 +406,11 @@ implausible_values_job = on_records(implausible_values)
 late_arrivals_job = on_records(late_arrivals)
 load_reconciliation_job = on_records(load_reconciliation)
 staging_duplicate_rows_job = on_records(staging_duplicate_rows)
+
+
+_MISSING_SQL = "list_filter([" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in KEY_COLUMNS) + "], lambda x: x IS NOT NULL)"
+
+DROPPED_STAGING_ROWS_SQL = f"""
+SELECT source_row_id, {_MISSING_SQL} AS missing_columns FROM admission_records
+WHERE NOT ({_KEYS_PRESENT_SQL}) ORDER BY source_row_id
+"""

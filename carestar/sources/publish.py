@@ -106,3 +106,46 @@ def read_published(spark: SparkSession, root: str, table: str, release: Release
     if rel is None or table not in rel.tables:
         raise FileNotFoundError(f"no published table {table!r} under {root}")
     return spark.read.parquet(*rel.paths(table))
+
+
+# Batch-keyed appends for streaming sinks: one commit record per micro-batch, so a batch that is
+# replayed after a restart is written once, and readers see only whole batches.
+
+
+def current_batches(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
+    """Committed batches under ``root``: batch key to its table segments."""
+    try:
+        rows = (
+            spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(f"{root.rstrip('/')}/commits")
+            .select("release", "tables")
+            .collect()
+        )
+    except AnalysisException:
+        return {}
+    return {r["release"]: json.loads(r["tables"]) for r in rows}
+
+
+def append_once(spark: SparkSession, root: str, batch: str, tables: dict[str, DataFrame]) -> bool:
+    """Write ``tables`` as batch ``batch`` unless that batch is already committed.
+
+    Returns False when the batch was committed before (a replay), True when it was written now.
+    Output of an attempt that stopped before its commit stays unreferenced.
+    """
+    if batch in current_batches(spark, root):
+        return False
+    attempt = f"{batch}-{uuid.uuid4().hex[:8]}"
+    paths = {name: [write_segment(df, root, attempt, name)] for name, df in tables.items()}
+    commit(spark, root, Release(root, batch, paths))
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of ``table`` under ``root``, in one scan, with their ``batch`` key."""
+    paths = [p for segments in current_batches(spark, root).values() for p in segments.get(table, [])]
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], with_batch)
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), r"/data/([^/]+)-[0-9a-f]{8}/", 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn("batch", attempt)
