@@ -3,16 +3,16 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Instead the rows are
 range-partitioned and sorted on the order columns, each row records its partition and position
 (``monotonically_increasing_id`` packs both), and the result is checkpointed so the sampled range
-bounds cannot change between the two passes. Per-partition row counts (one row per partition)
-give each partition's offset, and the key is offset + position. Every stage is parallel; the only
-broadcast holds one row per partition.
+bounds cannot change between the two passes. Per-partition row counts (one number per partition,
+the only data that reaches the driver) give each partition's offset, and the key is offset +
+position. Every stage over the rows themselves is parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.session import checkpoint_dir
@@ -49,16 +49,17 @@ def number_rows(
     located = placed.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
-    sizes = located.groupBy("_part").agg((F.max("_pos") + 1).alias("_size"))
-    # One row per partition: a single-task window here is bounded by the partition count.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = located.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")
-    )
-    return numbered.drop("_mid", "_part", "_pos", "_offset")
+    # One row per non-empty partition: the offsets are bounded by the partition count.
+    sizes = {
+        r["_part"]: r["_size"]
+        for r in located.groupBy("_part").agg((F.max("_pos") + 1).alias("_size")).collect()
+    }
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    if not offsets:
+        return located.withColumn(key, F.lit(None).cast("bigint")).drop("_mid", "_part", "_pos")
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col("_part") + 1).cast("int"))
+    numbered = located.withColumn(key, (offset + F.col("_pos") + 1).cast("bigint"))
+    return numbered.drop("_mid", "_part", "_pos")

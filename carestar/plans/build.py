@@ -12,6 +12,7 @@ Surrogate keys are dense (1..N) and follow the natural-key order for dimensions
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from carestar.functions.measures import days_between
 from carestar.operators.checks import column_rules
 from carestar.operators.numbering import number_rows
-from carestar.plans.quality import foreign_key_check, primary_key_check, star_column_rules
+from carestar.plans.quality import foreign_key_check, star_column_rules
 from carestar.plans.staging import all_keys_present, standardise, typed_staging
 from carestar.schema import (
     DECODED_COLUMNS,
@@ -61,6 +62,41 @@ def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0) -> Data
     return numbered.select(dim.key, *dim.columns)
 
 
+def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
+    """All six dimensions from one distinct pass and one numbering, keyed as ``build_dimension`` keys.
+
+    The lines are exploded into (dimension, natural key) pairs and deduplicated together (hot
+    values collapse in the partial aggregate), then numbered once in (dimension, natural key)
+    order; each dimension's keys are its global numbers shifted to start at 1. The shift per
+    dimension is one number per dimension, so only six values reach the driver.
+    """
+    width = max(len(d.columns) for d in DIMENSIONS)
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("_dim"),
+                    *[
+                        (F.col(d.sources[j]) if j < len(d.sources) else F.lit(None).cast("string")).alias(f"_k{j}")
+                        for j in range(width)
+                    ],
+                )
+                for i, d in enumerate(DIMENSIONS)
+            ]
+        )
+    )
+    members = staging.select(pairs.alias("m")).select("m.*").where(F.col("_k0").isNotNull()).distinct()
+    order = [F.col("_dim"), *[F.asc_nulls_last(f"_k{j}") for j in range(width)]]
+    numbered = number_rows(members, order, "_global")
+    starts = {r["_dim"]: r["_start"] for r in numbered.groupBy("_dim").agg(F.min("_global").alias("_start")).collect()}
+    out = {}
+    for i, d in enumerate(DIMENSIONS):
+        part = numbered.where(F.col("_dim") == i)
+        key = (F.col("_global") - F.lit(starts.get(i, 1)) + 1).cast("bigint").alias(d.key)
+        out[d.table] = part.select(key, *[F.col(f"_k{j}").alias(c) for j, c in enumerate(d.columns)])
+    return out
+
+
 def _resolve_keys(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Swap natural keys of lines for dimension keys; a line without a member drops out.
 
@@ -129,36 +165,48 @@ def decode(star: Star) -> DataFrame:
 
 
 def star_from_release(spark: SparkSession, release: publish.Release) -> Star:
-    def read(t: str) -> DataFrame:
-        return publish.read_published(spark, release.root, t, release)
-
-    return Star(
-        fact=read("fact_admissions"),
-        patients=read("dim_patients"),
-        doctors=read("dim_doctors"),
-        hospitals=read("dim_hospitals"),
-        insurers=read("dim_insurance"),
-        conditions=read("dim_conditions"),
-        medications=read("dim_medications"),
-    )
+    """The seven tables of a published release, opened lazily."""
+    return Star(loader=lambda t: publish.read_published(spark, release.root, t, release))
+
+
+def key_profile(star: Star) -> DataFrame:
+    """Per star table: rows, rows with a null key, and key values held by more than one row."""
+    frames = []
+    for name, key in [("fact_admissions", "admission_id")] + [(d.table, d.key) for d in DIMENSIONS]:
+        counts = star.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(
+            counts.agg(
+                F.lit(name).alias("table_name"),
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+                F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def validate_star(star: Star, staging: DataFrame) -> dict:
     """Check keys, references and required columns; return row counts and over-long values.
 
-    Raises ``StarCheckError`` on any key, reference or required-column violation. Over-long
-    text is reported, not fatal: the values are kept exactly as received.
+    Three concurrent jobs: key profile of all seven tables, orphan references, and column rules
+    (staging included). Raises ``StarCheckError`` on a repeated or null key, an orphan reference or a null
+    required value; over-long text is reported, not fatal, since values are kept as received.
     """
-    pk = [r.asDict() for r in primary_key_check(star).limit(20).collect()]
-    fk = [r.asDict() for r in foreign_key_check(star).limit(20).collect()]
-    rules = [r.asDict() for r in reduce(DataFrame.unionByName, star_column_rules(star)).collect()]
-    missing = [r for r in rules if r["null_violations"]]
-    if pk or fk or missing:
-        raise StarCheckError(f"star checks failed: keys={pk} references={fk} required={missing}")
     staging_rules = column_rules(staging, "staging", list(STAGING_TEXT_LIMITS), limits=STAGING_TEXT_LIMITS)
-    over_long = [r.asDict() for r in staging_rules.where(F.col("length_violations") > 0).collect()]
-    over_long += [r for r in rules if r["length_violations"]]
-    counts = {name: df.count() for name, df in star.tables().items()}
+    checks = {
+        "profile": key_profile(star),
+        "references": foreign_key_check(star).limit(20),
+        "rules": reduce(DataFrame.unionByName, [staging_rules, *star_column_rules(star)]),
+    }
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        results = {k: pool.submit(lambda df: [r.asDict() for r in df.collect()], df) for k, df in checks.items()}
+        profile, fk, rules = (results[k].result() for k in ("profile", "references", "rules"))
+    broken_keys = [r for r in profile if r["null_keys"] or r["repeated_keys"]]
+    missing = [r for r in rules if r["null_violations"]]
+    if broken_keys or fk or missing:
+        raise StarCheckError(f"star checks failed: keys={broken_keys} references={fk} required={missing}")
+    counts = {r["table_name"]: r["rows"] for r in profile}
+    over_long = [r for r in rules if r["length_violations"]]
     return {"row_counts": counts, "over_long_text": over_long}
 
 
@@ -169,11 +217,9 @@ def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Re
     staged_path = publish.write_segment(staging.select("source_row_id", *STAGING_COLUMNS), root, release, "staging")
     tables["staging"] = [staged_path]
     staged = spark.read.parquet(staged_path)
-    dims: dict[str, DataFrame] = {}
-    for d in DIMENSIONS:
-        path = publish.write_segment(build_dimension(staged, d), root, release, d.table)
-        tables[d.table] = [path]
-        dims[d.table] = spark.read.parquet(path)
+    written = publish.write_segments(build_dimensions(staged), root, release)
+    tables.update({table: [path] for table, path in written.items()})
+    dims = {table: spark.read.parquet(path) for table, path in written.items()}
     tables["fact_admissions"] = [publish.write_segment(build_fact(staged, dims), root, release, "fact_admissions")]
     candidate = publish.Release(root, release, tables)
     candidate.notes = validate_star(star_from_release(spark, candidate), staged)

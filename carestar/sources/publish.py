@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -65,6 +66,15 @@ def write_segment(df: DataFrame, root: str, release: str, table: str, **options:
     return path
 
 
+def write_segments(tables: dict[str, DataFrame], root: str, release: str) -> dict[str, str]:
+    """Write several independent tables of one release at the same time, one Spark job each."""
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        futures = {name: pool.submit(write_segment, df, root, release, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def commit(spark: SparkSession, root: str, release: Release) -> Release:
     """Make ``release`` the current state of ``root`` (one small Spark write)."""
     record = [

@@ -120,7 +120,7 @@ def test_validation_refuses_to_publish_a_broken_star(spark, scratch, records):
     root = f"{scratch}/broken-star"
     release = build.build_star(spark, typed_staging(records), root)
     star = build.star_from_release(spark, release)
-    broken = star.__class__(**{**star.__dict__, "fact": star.fact.unionByName(star.fact.limit(1))})
+    broken = star.replace(fact=star.fact.unionByName(star.fact.limit(1)))
     with pytest.raises(build.StarCheckError):
         build.validate_star(broken, typed_staging(records))
 
