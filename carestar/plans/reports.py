@@ -65,14 +65,12 @@ _SUITE_SCHEMA = T.StructType(
 
 
 def run_report_suite(spark: SparkSession, records: DataFrame, star_root: str, report_root: str) -> DataFrame:
-    """Build and publish the star, write every report as one published release, list the reports."""
+    """Build and publish the star, write every report (several at a time) as one release, list them."""
     star = star_from_release(spark, build_star(spark, records, star_root))
     release = publish.new_release_id()
-    tables: dict[str, list[str]] = {}
-    for name, report in STAGING_REPORTS.items():
-        tables[name] = [publish.write_segment(report(records), report_root, release, name)]
-    for name, report in STAR_REPORTS.items():
-        tables[name] = [publish.write_segment(report(star), report_root, release, name)]
+    frames = {name: report(records) for name, report in STAGING_REPORTS.items()}
+    frames.update({name: report(star) for name, report in STAR_REPORTS.items()})
+    tables = {name: [path] for name, path in publish.write_segments(frames, report_root, release).items()}
     published = publish.commit(spark, report_root, publish.Release(report_root, release, tables))
     rows = [
         (name, spark.read.parquet(*paths).count(), paths[0]) for name, paths in sorted(published.tables.items())
