@@ -62,15 +62,12 @@ def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0) -> Data
     return numbered.select(dim.key, *dim.columns)
 
 
-def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions from one distinct pass and one numbering, keyed as ``build_dimension`` keys.
+_WIDTH = max(len(d.columns) for d in DIMENSIONS)
+_MEMBER_KEYS = [f"_k{j}" for j in range(_WIDTH)]
 
-    The lines are exploded into (dimension, natural key) pairs and deduplicated together (hot
-    values collapse in the partial aggregate), then numbered once in (dimension, natural key)
-    order; each dimension's keys are its global numbers shifted to start at 1. The shift per
-    dimension is one number per dimension, so only six values reach the driver.
-    """
-    width = max(len(d.columns) for d in DIMENSIONS)
+
+def _staging_members(staging: DataFrame) -> DataFrame:
+    """Distinct (dimension index, natural key) pairs of the lines; hot values collapse map-side."""
     pairs = F.explode(
         F.array(
             *[
@@ -78,25 +75,54 @@ def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
                     F.lit(i).alias("_dim"),
                     *[
                         (F.col(d.sources[j]) if j < len(d.sources) else F.lit(None).cast("string")).alias(f"_k{j}")
-                        for j in range(width)
+                        for j in range(_WIDTH)
                     ],
                 )
                 for i, d in enumerate(DIMENSIONS)
             ]
         )
     )
-    members = staging.select(pairs.alias("m")).select("m.*").where(F.col("_k0").isNotNull()).distinct()
-    order = [F.col("_dim"), *[F.asc_nulls_last(f"_k{j}") for j in range(width)]]
+    return staging.select(pairs.alias("m")).select("m.*").where(F.col("_k0").isNotNull()).distinct()
+
+
+def _stored_members(star: Star) -> DataFrame:
+    """The natural keys of every member of a stored star in the same (dimension, key) shape."""
+    frames = [
+        star.dimension(d.table).select(
+            F.lit(i).alias("_dim"),
+            *[(F.col(d.columns[j]) if j < len(d.columns) else F.lit(None).cast("string")).alias(f"_k{j}") for j in range(_WIDTH)],
+        )
+        for i, d in enumerate(DIMENSIONS)
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _numbered_dimensions(members: DataFrame, after: Mapping[int, int]) -> dict[str, DataFrame]:
+    """Number members once in (dimension, natural key) order; dimension i's keys start at after[i]+1.
+
+    Only one start number per dimension reaches the driver.
+    """
+    order = [F.col("_dim"), *[F.asc_nulls_last(k) for k in _MEMBER_KEYS]]
     numbered = number_rows(members, order, "_global")
     starts = {r["_dim"]: r["_start"] for r in numbered.groupBy("_dim").agg(F.min("_global").alias("_start")).collect()}
     out = {}
     for i, d in enumerate(DIMENSIONS):
         part = numbered.where(F.col("_dim") == i)
-        key = (F.col("_global") - F.lit(starts.get(i, 1)) + 1).cast("bigint").alias(d.key)
+        shift = F.lit(after.get(i, 0) + 1 - starts.get(i, 1))
+        key = (F.col("_global") + shift).cast("bigint").alias(d.key)
         out[d.table] = part.select(key, *[F.col(f"_k{j}").alias(c) for j, c in enumerate(d.columns)])
     return out
 
 
+def build_dimensions(staging: DataFrame) -> dict[str, DataFrame]:
+    """All six dimensions from one distinct pass and one numbering, keyed as ``build_dimension`` keys.
+
+    The lines are exploded into (dimension, natural key) pairs and deduplicated together, then
+    numbered once in (dimension, natural key) order; each dimension's keys start at 1.
+    """
+    return _numbered_dimensions(_staging_members(staging), {})
+
+
 def _resolve_keys(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Swap natural keys of lines for dimension keys; a line without a member drops out.
 
@@ -170,7 +196,7 @@ def star_from_release(spark: SparkSession, release: publish.Release) -> Star:
 
 
 def key_profile(star: Star) -> DataFrame:
-    """Per star table: rows, rows with a null key, and key values held by more than one row."""
+    """Per star table: rows, rows with a null key, key values held by more than one row, largest key."""
     frames = []
     for name, key in [("fact_admissions", "admission_id")] + [(d.table, d.key) for d in DIMENSIONS]:
         counts = star.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -180,6 +206,7 @@ def key_profile(star: Star) -> DataFrame:
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                 F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
                 F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+                F.max(key).cast("bigint").alias("max_key"),
             )
         )
     return reduce(DataFrame.unionByName, frames)
@@ -206,8 +233,9 @@ def validate_star(star: Star, staging: DataFrame) -> dict:
     if broken_keys or fk or missing:
         raise StarCheckError(f"star checks failed: keys={broken_keys} references={fk} required={missing}")
     counts = {r["table_name"]: r["rows"] for r in profile}
+    maxima = {r["table_name"]: r["max_key"] for r in profile}
     over_long = [r for r in rules if r["length_violations"]]
-    return {"row_counts": counts, "over_long_text": over_long}
+    return {"row_counts": counts, "max_keys": maxima, "over_long_text": over_long}
 
 
 def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Release:
@@ -226,17 +254,22 @@ def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Re
     return publish.commit(spark, root, candidate)
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    return df.agg(F.max(key)).first()[0] or 0
+def _max_keys(star: Star, release: publish.Release) -> dict[str, int]:
+    """Largest key per table, from the release's check notes or, failing that, from the tables."""
+    recorded = release.notes.get("max_keys")
+    if recorded:
+        return {t: int(v or 0) for t, v in recorded.items()}
+    return {r["table_name"]: int(r["max_key"] or 0) for r in key_profile(star).collect()}
 
 
 def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Release:
     """Append staging lines to the star published under ``root`` without renumbering anything.
 
     Lines already in the published staging table are skipped, so a rerun after a stop or after
-    success adds nothing twice. New natural-key values become members numbered after the largest
-    existing key; known values reuse their key; admissions are numbered after the largest
-    admission_id. Everything is written as new segments and published in one commit.
+    success adds nothing twice. New natural-key values of all six dimensions are found by one
+    anti-join against the stored members and numbered in one pass after each dimension's largest
+    key; known values reuse their key; admissions are numbered after the largest admission_id.
+    Everything is written as new segments and published in one commit.
     """
     base = publish.current(spark, root)
     if base is None:
@@ -253,18 +286,18 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
     new_lines = spark.read.parquet(new_path)
     tables = {t: list(paths) for t, paths in base.tables.items()}
     tables["staging"].append(new_path)
+    maxima = _max_keys(star, base)
+    members = _staging_members(new_lines)
+    stored = _stored_members(star).select(*[F.col(c).alias(f"_s{c}") for c in ["_dim", *_MEMBER_KEYS]])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{c}")) for c in ["_dim", *_MEMBER_KEYS]])
+    fresh = members.join(stored, same, "left_anti")
+    after = {i: maxima.get(d.table, 0) for i, d in enumerate(DIMENSIONS)}
+    written = publish.write_segments(_numbered_dimensions(fresh, after), root, release)
     dims: dict[str, DataFrame] = {}
-    for d in DIMENSIONS:
-        existing = star.dimension(d.table)
-        values = dimension_values(new_lines, d)
-        cond = reduce(lambda a, b: a & b, [values[c].eqNullSafe(existing[c]) for c in d.columns])
-        fresh = values.join(existing, cond, "left_anti")
-        numbered = number_rows(fresh, _natural_order(d), d.key)
-        numbered = numbered.withColumn(d.key, F.col(d.key) + F.lit(_max_key(existing, d.key)))
-        path = publish.write_segment(numbered.select(d.key, *d.columns), root, release, d.table)
-        tables[d.table].append(path)
-        dims[d.table] = spark.read.parquet(*tables[d.table])
-    fact = build_fact(new_lines, dims, offset=_max_key(star.fact, "admission_id"))
+    for table, path in written.items():
+        tables[table].append(path)
+        dims[table] = spark.read.parquet(*tables[table])
+    fact = build_fact(new_lines, dims, offset=maxima.get("fact_admissions", 0))
     tables["fact_admissions"].append(publish.write_segment(fact, root, release, "fact_admissions"))
     candidate = publish.Release(root, release, tables)
     candidate.notes = validate_star(star_from_release(spark, candidate), new_lines)
