@@ -25,6 +25,8 @@ ANALYSES = [
     visits.repeat_rate_by_condition,
     visits.readmissions,
     hospitals.hospital_monthly_volume,
+    hospitals.room_occupancy_by_month,
+    demographics.patient_age_consistency,
     master.admissions_master,
 ]
 
