@@ -24,6 +24,7 @@ ANALYSES = [
     clinical.outcomes_by_admission_type,
     visits.repeat_rate_by_condition,
     visits.readmissions,
+    visits.readmission_rate_by_hospital,
     hospitals.hospital_monthly_volume,
     hospitals.room_occupancy_by_month,
     demographics.patient_age_consistency,
