@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.measures import percent
+from carestar.session import checkpoint_dir
 
 
 def rank_desc(metric: str | Column, partition: Sequence[str] = ()) -> Column:
@@ -24,6 +25,44 @@ def rank_desc(metric: str | Column, partition: Sequence[str] = ()) -> Column:
     return F.rank().over(w).cast("bigint")
 
 
+def rank_desc_overall(df: DataFrame, metric: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the same rank as ``rank_desc(metric)`` over the whole frame, without one task.
+
+    A window with no partition moves every row into one task, which only suits small results.
+    Here rows collapse to (metric value, rows holding it) in a partial aggregate, so a value held
+    by a third of all rows is one row. The distinct values are range-partitioned in rank order
+    and checkpointed reliably, so the sampled bounds cannot move between passes; the rows per
+    partition (one number per partition reaches the driver) give each partition's offset, and a
+    running sum inside each partition gives the rows ranked above each value. The ranks then
+    join back on the value; a null metric ranks first, as in ``rank_desc``.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = F.col("_value").desc_nulls_first()
+    values = df.groupBy(F.col(metric).alias("_value")).agg(F.count(F.lit(1)).alias("_holders"))
+    placed = (
+        values.repartitionByRange(n, order)
+        .sortWithinPartitions(order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = {r["_part"]: r["_rows"] for r in placed.groupBy("_part").agg(F.sum("_holders").alias("_rows")).collect()}
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col("_part") + 1).cast("int"))
+    above = F.sum("_holders").over(
+        Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = placed.select("_value", (offset + F.coalesce(above, F.lit(0)) + 1).cast("bigint").alias(name))
+    joined = df.join(ranks, F.col(metric).eqNullSafe(F.col("_value")), "inner")
+    return joined.drop("_value")
+
+
 def share_of(count: str, partition: Sequence[str] = (), places: int = 2) -> Column:
     """``count * 100 / sum(count)`` over the partition (the whole result when empty)."""
     total = F.sum(F.col(count)).over(Window.partitionBy(*partition))

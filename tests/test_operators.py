@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from carestar.operators.components import linked_groups
 from carestar.operators.intervals import next_within
 from carestar.operators.numbering import number_rows
-from carestar.operators.ranking import first_per_group
+from carestar.operators.ranking import first_per_group, rank_desc_overall
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -126,3 +126,24 @@ def test_linked_groups_match_union_find(spark, data):
     df = spark.createDataFrame([(i, *m) for i, m in rows.items()], schema)
     got = {r["id"]: (r["grp"], r["size"]) for r in linked_groups(df, "id", "n", "g", "b", "grp", "size").collect()}
     assert got == brute_groups(rows)
+
+
+@SLOW
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=60), st.integers(1, 6))
+def test_overall_rank_matches_brute_force(spark, values, partitions):
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, m int").repartition(3)
+    got = {r["id"]: r["rk"] for r in rank_desc_overall(df, "m", "rk", partitions=partitions).collect()}
+
+    def above(v):
+        # Nulls rank first; a number is beaten by every null and every larger number.
+        if v is None:
+            return 0
+        return sum(1 for u in values if u is None or u > v)
+
+    assert got == {i: 1 + above(v) for i, v in rows}
+
+
+def test_overall_rank_of_empty_input(spark):
+    df = spark.createDataFrame([], "id long, m int")
+    assert rank_desc_overall(df, "m", "rk").collect() == []
