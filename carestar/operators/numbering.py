@@ -20,6 +20,21 @@ from carestar.session import checkpoint_dir
 _POSITION_BITS = 33
 
 
+def partition_offset(sizes: dict[int, int], part: Column) -> Column | None:
+    """Rows held by all partitions before ``part``, from rows per partition (None when empty).
+
+    ``sizes`` has one entry per non-empty partition, so only one number per partition reaches
+    the driver; the offsets become one constant array that Catalyst folds.
+    """
+    offsets, running = [], 0
+    for index in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(index, 0)
+    if not offsets:
+        return None
+    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+
+
 def _partition_count(df: DataFrame) -> int:
     configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return max(1, int(configured))
@@ -54,12 +69,8 @@ def number_rows(
         r["_part"]: r["_size"]
         for r in located.groupBy("_part").agg((F.max("_pos") + 1).alias("_size")).collect()
     }
-    offsets, running = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(part, 0)
-    if not offsets:
+    offset = partition_offset(sizes, F.col("_part"))
+    if offset is None:
         return located.withColumn(key, F.lit(None).cast("bigint")).drop("_mid", "_part", "_pos")
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col("_part") + 1).cast("int"))
     numbered = located.withColumn(key, (offset + F.col("_pos") + 1).cast("bigint"))
     return numbered.drop("_mid", "_part", "_pos")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.measures import percent
+from carestar.operators.numbering import partition_offset
 from carestar.session import checkpoint_dir
 
 
@@ -48,13 +49,9 @@ def rank_desc_overall(df: DataFrame, metric: str, name: str, partitions: int | N
         .checkpoint(eager=True)
     )
     sizes = {r["_part"]: r["_rows"] for r in placed.groupBy("_part").agg(F.sum("_holders").alias("_rows")).collect()}
-    offsets, running = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(part, 0)
-    if not offsets:
+    offset = partition_offset(sizes, F.col("_part"))
+    if offset is None:
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col("_part") + 1).cast("int"))
     above = F.sum("_holders").over(
         Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )
