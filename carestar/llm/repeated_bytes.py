@@ -147,8 +147,12 @@ def _mark_common(a: SuffixArray, b: SuffixArray, of_a: np.ndarray, of_b: np.ndar
         in_b[of_b[at[same]]] = True
 
 
+def any_repeated(repeated: list[np.ndarray], first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    return np.array([flags.any() for flags in repeated], dtype=bool)
+
+
 STRINGS = Scheme(
-    STRING_BYTES, GRAM_BYTES, 8, read_bytes, repeated_places, lambda first, times: times > 1, "uint8", "bool"
+    STRING_BYTES, GRAM_BYTES, 8, read_bytes, repeated_places, lambda first, times: times > 1, any_repeated, "uint8", "bool"
 )
 
 

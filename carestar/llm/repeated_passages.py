@@ -141,7 +141,14 @@ def first_holders(segments: list[np.ndarray], first: np.ndarray, times: np.ndarr
     return [values[end - size : end - length + 1] for end, size in zip(index.ends, index.sizes, strict=True)]
 
 
-PASSAGES = Scheme(PASSAGE_WORDS, GRAM_WORDS, 1, read_words, first_holders, lambda first, times: first, "uint32", "int64")
+def held_earlier(holders: list[np.ndarray], first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Whether a segment has several holders, or a window that an earlier document has."""
+    return (times > 1) | np.array([h.min() < own for h, own in zip(holders, first, strict=True)], dtype=bool)
+
+
+PASSAGES = Scheme(
+    PASSAGE_WORDS, GRAM_WORDS, 1, read_words, first_holders, lambda first, times: first, held_earlier, "uint32", "int64"
+)
 
 
 def remove_repeated_passages(

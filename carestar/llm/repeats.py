@@ -77,7 +77,8 @@ class Scheme:
     ``read`` returns the units of some texts in a row, a 64-bit code that starts at each unit, and the
     offsets of the texts. A code covers ``stride`` units. ``index`` gets the distinct segments of a shard,
     the smallest id that holds each, and how often each occurs; it returns a value for every window.
-    ``single`` makes the same value from a window's own smallest id and number of occurrences.
+    ``single`` makes the same value from a window's own smallest id and number of occurrences. ``telling``
+    says which segments' values can make a difference to some document.
     """
 
     length: int
@@ -86,6 +87,7 @@ class Scheme:
     read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
     index: Callable[[list[np.ndarray], np.ndarray, np.ndarray], list[np.ndarray]]
     single: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    telling: Callable[[list[np.ndarray], np.ndarray, np.ndarray], np.ndarray]
     unit: str
     value: str
 
@@ -205,7 +207,9 @@ def look_up(shard: pa.Table, scheme: Scheme) -> pa.Table:
     contents = [np.frombuffer(c.as_buffer(), scheme.unit) for c in shard["content"].filter(~alone)]
     for k, value in zip(np.flatnonzero(~alone), scheme.index(contents, first[~alone], times[~alone]), strict=True):
         values[k] = value
-    return pa.table({"own_key": shard["key"], "own_digest": shard["digest"], "single": alone, "values": [v.tobytes() for v in values]})
+    telling = scheme.telling(values, first, times)
+    columns = {"own_key": shard["key"], "own_digest": shard["digest"], "single": alone, "values": [v.tobytes() for v in values]}
+    return pa.table(columns).filter(telling)
 
 
 def window_values(texts: pa.Table, answers: pa.Table, scheme: Scheme) -> Iterator[tuple[Slice, np.ndarray, np.ndarray]]:
@@ -261,10 +265,13 @@ def without_repeats(
     )
     cut = stored(cut)
     shards = 1 + (cut.agg(F.sum(F.octet_length("content").cast("long"))).first()[0] or 0) // SHARD_BYTES
-    distinct = cut.groupBy("key", "digest").agg(F.first("content").alias("content"), F.min("first").alias("first"), F.sum("times").alias("times"))
     meeting = F.when(F.col("content").isNull(), F.col("digest")).otherwise(F.col("key"))
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64(meeting), F.lit(shards))).groupBy("shard")
-    found = sharded.applyInArrow(lambda shard: look_up(shard, scheme), "own_key long, own_digest long, single boolean, values binary")
+    sharded = cut.withColumn("shard", F.pmod(F.xxhash64(meeting), F.lit(shards))).repartition("shard")
+    # One shuffle serves both groupings: a block has each segment once, so merging before it would save little.
+    distinct = sharded.groupBy("shard", "key", "digest").agg(
+        F.first("content").alias("content"), F.min("first").alias("first"), F.sum("times").alias("times")
+    )
+    found = distinct.groupBy("shard").applyInArrow(lambda shard: look_up(shard, scheme), "own_key long, own_digest long, single boolean, values binary")
     answers = cut.select("block", "key", "digest").join(found, (F.col("key") == F.col("own_key")) & (F.col("digest") == F.col("own_digest")))
     answers = answers.select("block", "key", "digest", "single", "values")
     return placed.cogroup(answers.groupBy("block")).applyInArrow(finish, fields)
