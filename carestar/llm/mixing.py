@@ -105,10 +105,10 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: each row of ``docs``, with all its columns, as many times as it is taken."""
     rates = source_rates(_sized(docs, id_col, source_col, text_col))
-    mix = rates.select(F.struct("source", "rate", "seed").alias("mix"))
-    joined = docs.join(mix, docs[source_col].eqNullSafe(F.col("mix.source")))
-    times = copies(F.col("mix.rate"), docs[id_col], F.col("mix.seed")).cast("int")
-    return joined.select(F.struct(*docs.columns).alias("row"), F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(rates, F.col("row")[source_col].eqNullSafe(F.col("source")))
+    times = copies(F.col("rate"), F.col("row")[id_col], F.col("seed")).cast("int")
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

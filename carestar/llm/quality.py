@@ -131,7 +131,8 @@ def fit_on_ratings(
     """
     rated = ratings.select(F.col(id_col).alias("rated_id"), "grade").dropna()
     sample = rated.orderBy(F.xxhash64("rated_id"), "rated_id", "grade").limit(sample_rows)
-    texts = docs.join(sample, docs[id_col] == sample["rated_id"]).select(F.struct("rated_id", "grade").alias("id"), docs[text_col].alias("text"))
+    texts = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
+    texts = texts.join(sample, F.col("own_id") == F.col("rated_id")).select(F.struct("rated_id", "grade").alias("id"), "text")
 
     def extract(batch: pa.Array) -> dict[str, list]:
         features, offsets = text_features(batch)
