@@ -10,11 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm.batches import map_texts
+from carestar.llm.batches import BATCH_ROWS, map_texts
 from carestar.llm.grams import hashed_grams, sums_between
 
 GRAM, BITS = 5, 18
@@ -164,6 +165,19 @@ def grade_documents(
     return map_texts(docs, grade, "expected_grade double, top_probability double, kept boolean", id_col, text_col)
 
 
+def select_documents(docs: DataFrame, model: OrdinalModel, text_col: str = "text", keep: float = KEEP_PROBABILITY) -> DataFrame:
+    """The rows of ``docs`` whose text has the best grade with a probability of ``keep`` or more; no shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
+
+    @F.pandas_udf("double")
+    def top_probability(texts):
+        fitted, values = OrdinalModel(*shared.value), pa.array(texts.fillna(""), type=pa.string())
+        parts = [fitted.tails(*text_features(values.slice(i, BATCH_ROWS))) for i in range(0, len(values), BATCH_ROWS)]
+        return pd.Series(np.concatenate([t[:, -1] if t.shape[1] else np.ones(len(t)) for t in parts]))
+
+    return docs.where(top_probability(F.col(text_col)) >= keep)
+
+
 def document_ratings(labels: DataFrame) -> DataFrame:
     """Grades from quality and toxicity labels: 0 for poor text, 1 for toxic text, 2 for good text."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)

@@ -15,27 +15,25 @@ from pyspark.sql import functions as F
 
 from carestar.llm.mixing import mixed_documents
 from carestar.llm.piece_codec import encode_documents
-from carestar.llm.quality import document_ratings, fit_on_ratings, grade_documents
+from carestar.llm.quality import document_ratings, fit_on_ratings, select_documents
 from carestar.llm.secret_scan import redact_secrets
 from carestar.llm.simhash import simhash_groups
 from carestar.session import work_root
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model keeps; it learns from the rated ones among them."""
     model = fit_on_ratings(docs, document_ratings(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return _with_ids(docs, grade_documents(docs, model).where("kept"))
+    return select_documents(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    first = simhash_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-    return _with_ids(docs, first).dropDuplicates(["doc_id"])
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows with a null id can't be told apart later and go; of rows with one id, one stays.
+    """
+    first = simhash_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
