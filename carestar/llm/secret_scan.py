@@ -14,6 +14,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -132,12 +133,8 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n
 
     @F.pandas_udf("string")
     def masked(texts):
-        values = pa.array(texts.fillna(""), type=pa.string())
-        found, linked = _spans(values)
-        return texts.where(
-            [not (a or b) for a, b in zip(found, linked, strict=True)],
-            [_masked(t, a + b) if a or b else t for t, a, b in zip(texts, found, linked, strict=True)],
-        )
+        found, linked = _spans(pa.array(texts.fillna(""), type=pa.string()))
+        return pd.Series([_masked(t, a + b) if a or b else t for t, a, b in zip(texts, found, linked, strict=True)], dtype=object)
 
     out = docs.withColumn(text_col, masked(F.col(text_col)))
     if length_col in docs.columns:
