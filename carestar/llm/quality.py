@@ -7,6 +7,7 @@ better, and from these an expected grade.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,8 @@ VARIETY = 1 << BITS
 FEATURES = VARIETY + 11
 # Rated documents that the model is fitted on at most, chosen by a hash of their ids.
 SAMPLE_ROWS = 6000
-KEEP_PROBABILITY = 0.5
+# On ratings held out from fitting, good texts hardly ever fall below it, and most toxic ones do.
+KEEP_PROBABILITY = 0.6
 # Standard deviations by which a feature must stand out to get a weight.
 TELLING = 5.0
 
@@ -65,16 +67,26 @@ class OrdinalModel:
         return _sigmoid(sums_between(self.weights[features], offsets)[:, None] - self.thresholds)
 
 
-def telling_features(features: np.ndarray, rows: np.ndarray, grades: np.ndarray, least: float = TELLING) -> np.ndarray:
+def _in_parts(features: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of some texts at a time, each with its text's row."""
+    for start in range(0, len(offsets) - 1, BATCH_ROWS):
+        part = offsets[start : start + BATCH_ROWS + 1]
+        yield features[part[0] : part[-1]], np.repeat(np.arange(start, start + len(part) - 1), np.diff(part))
+
+
+def telling_features(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, least: float = TELLING) -> np.ndarray:
     """Features whose texts reach some grade more or less often than all texts do, by ``least`` deviations."""
-    texts_with = np.bincount(features, minlength=FEATURES)
+    levels = range(1, int(grades.max(initial=0)) + 1)
+    texts_with, with_grade = np.zeros(FEATURES), np.zeros((len(levels) + 1, FEATURES))
+    for found, rows in _in_parts(features, offsets):
+        texts_with += np.bincount(found, minlength=FEATURES)
+        for k in levels:
+            with_grade[k] += np.bincount(found[grades[rows] >= k], minlength=FEATURES)
     telling = np.zeros(FEATURES, bool)
-    for k in range(1, grades.max(initial=0) + 1):
-        reached = grades >= k
-        share = reached.mean()
+    for k in levels:
+        share = (grades >= k).mean()
         spread = np.sqrt(np.maximum(texts_with * share * (1 - share), 1e-9))
-        with_grade = np.bincount(features, weights=reached[rows], minlength=FEATURES)
-        telling |= np.abs(with_grade - texts_with * share) >= least * spread
+        telling |= np.abs(with_grade[k] - texts_with * share) >= least * spread
     return np.flatnonzero(telling & (texts_with >= 3))
 
 
@@ -87,12 +99,11 @@ def fit_ordinal(
     Without grades above 0 or without rows, every text gets the same probabilities.
     """
     levels, count = int(grades.max(initial=0)), max(len(grades), 1)
-    rows = np.repeat(np.arange(len(grades)), np.diff(offsets))
-    chosen = telling_features(features, rows, grades)
+    chosen = telling_features(features, offsets, grades)
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
-    held = place[features] >= 0
-    features, rows = place[features[held]], rows[held]
+    held = [(place[found[known]], rows[known]) for found, rows in _in_parts(features, offsets) for known in [place[found] >= 0]]
+    features, rows = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*held) if held else ((), ())))
     offsets = np.searchsorted(rows, np.arange(len(grades) + 1))
     share = np.array([(grades >= k).mean() if len(grades) else 0.5 for k in range(1, levels + 1)]).clip(0.01, 0.99)
     thresholds = -np.log(share / (1 - share))
