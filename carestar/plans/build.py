@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.functions.measures import days_between
 from carestar.operators.checks import column_rules
@@ -29,12 +30,13 @@ from carestar.schema import (
     FACT_COLUMNS,
     RECORDS_SCHEMA,
     STAGING_COLUMNS,
+    STAGING_FIELDS,
     STAGING_TEXT_LIMITS,
     Dimension,
 )
 from carestar.session import location_for
 from carestar.sources import publish
-from carestar.sources.files import read_delimited
+from carestar.sources.files import read_delimited, read_plain
 from carestar.sources.tables import Star, read_records
 
 STAR_FACT_COLUMNS: tuple[str, ...] = ("source_row_id",) + FACT_COLUMNS
@@ -324,12 +326,30 @@ def load_staging(spark: SparkSession, path: str, root: str, **csv_options: str)
     return publish.commit(spark, root, publish.Release(root, release, {"staging": [written]}))
 
 
+def load_plain_files(spark: SparkSession, path: str, root: str, **csv_options: str) -> publish.Release:
+    """Load files of the fifteen staging columns, which carry no line numbers, under ``root``.
+
+    Columns are matched by name. ``line_number`` counts the lines from 1 in the order of the files' names.
+    """
+    lines = read_plain(spark, path, T.StructType(list(STAGING_FIELDS)), **csv_options)
+    placed = lines.select(
+        *STAGING_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    numbered = number_rows(placed, ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
+    release = publish.new_release_id()
+    written = publish.write_segment(numbered, root, release, "staging")
+    return publish.commit(spark, root, publish.Release(root, release, {"staging": [written]}))
+
+
 # Jobs over an extract stored in a folder.
 
 
 def _decoded_current(spark: SparkSession, root: str) -> DataFrame:
     release = publish.current(spark, root)
-    return decode(star_from_release(spark, release)).orderBy("source_row_id")
+    return decode(star_from_release(spark, release))
 
 
 def star_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,7 +416,7 @@ def fact_admissions_build_job(spark: SparkSession, source_dir: str) -> DataFrame
     release = publish.new_release_id()
     path = publish.write_segment(build_fact(staging, dims), root, release, "fact_admissions")
     publish.commit(spark, root, publish.Release(root, release, {"fact_admissions": [path]}))
-    return publish.read_published(spark, root, "fact_admissions").orderBy("source_row_id")
+    return publish.read_published(spark, root, "fact_admissions")
 
 
 def surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,7 +428,7 @@ def surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_load_from_files(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Load delimited files at ``path`` into typed staging under ``root`` and return the table."""
     load_staging(spark, path, root)
-    return publish.read_published(spark, root, "staging").orderBy("source_row_id")
+    return publish.read_published(spark, root, "staging")
 
 
 _KEPT_SQL = " AND ".join(

@@ -57,6 +57,16 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "hospital_admission_summary": hospitals.hospital_admission_summary,
     "doctor_caseload_rank": hospitals.doctor_caseload_rank,
     "hospital_monthly_volume": hospitals.hospital_monthly_volume,
+    "primary_key_check": quality.primary_key_check,
+    "foreign_key_check": quality.foreign_key_check,
+    "stay_outliers_by_condition": clinical.stay_outliers_by_condition,
+    "length_of_stay_distribution": clinical.length_of_stay_distribution,
+    "doctor_outcome_rates": clinical.doctor_outcome_rates,
+    "patient_age_consistency": demographics.patient_age_consistency,
+    "insurer_mix_by_hospital": hospitals.insurer_mix_by_hospital,
+    "room_occupancy_by_month": hospitals.room_occupancy_by_month,
+    "readmission_rate_by_hospital": visits.readmission_rate_by_hospital,
+    "doctor_continuity": visits.doctor_continuity,
 }
 
 _SUITE_SCHEMA = T.StructType(

@@ -116,9 +116,10 @@ def dimension_row_counts(records: DataFrame) -> DataFrame:
         )
     )
     distinct = records.select(members.alias("m")).select("m.*").where(F.col("k1").isNotNull()).distinct()
-    counts = distinct.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    order = F.array_position(F.array(*[F.lit(s[0]) for s in specs]), F.col("table_name"))
-    return counts.orderBy(order).select("table_name", "row_count")
+    # One global aggregate, so a dimension without members still has its row.
+    counts = distinct.agg(*[F.count_if(F.col("table_name") == t).alias(t) for t, *_ in specs])
+    rows = F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("row_count")) for t, *_ in specs])
+    return counts.select(F.inline(rows))
 
 
 DIMENSION_ROW_COUNTS_SQL = """

@@ -75,5 +75,6 @@ def work_root(spark: SparkSession) -> str:
 
 def location_for(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job``'s output over the input at ``source``."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{digest}"

@@ -94,6 +94,12 @@ def commit(spark: SparkSession, root: str, release: Release) -> Release:
     return release
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Pass over a folder that doesn't exist yet; anything else is no sign that nothing was published."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def current(spark: SparkSession, root: str) -> Release | None:
     """The last committed release under ``root``, or None when nothing was ever published."""
     try:
@@ -103,7 +109,8 @@ def current(spark: SparkSession, root: str) -> Release | None:
             .json(f"{root.rstrip('/')}/commits")
         )
         row = commits.orderBy(F.desc("committed_at_ms"), F.desc("release")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return None
     if row is None:
         return None
@@ -132,7 +139,8 @@ def current_batches(spark: SparkSession, root: str) -> dict[str, dict[str, list[
             .select("release", "tables")
             .collect()
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_missing(error)
         return {}
     return {r["release"]: json.loads(r["tables"]) for r in rows}
 

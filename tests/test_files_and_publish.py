@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.plans import build
-from carestar.plans.staging import typed_staging
-from carestar.schema import RECORDS_SCHEMA
+from carestar.plans.staging import dimension_row_counts, typed_staging
+from carestar.schema import RECORDS_SCHEMA, STAGING_COLUMNS
 from carestar.sources import publish
 from carestar.sources.files import read_delimited, write_delimited
 from carestar.sources.tables import read_records
@@ -29,13 +30,51 @@ def test_delimited_round_trip_keeps_awkward_text(spark, scratch):
         ('  lead, "q" it\'s ', Decimal("0.00"), 2),
         ("Zoë Ångström", Decimal("1234567890.12"), 3),
         ("line\nbreak", None, 4),
+        ("\\N", None, 5),
+        ("\\\\N", None, 6),
     ]
     df = spark.createDataFrame(rows, schema)
     path = write_delimited(df, f"{scratch}/roundtrip")
-    back = read_delimited(spark, path, schema).collect()
+    back = read_delimited(spark, path, schema, multiLine="true").collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
 
 
+def test_other_column_order_fails_the_load(spark, scratch):
+    names = [f.name for f in RECORDS_SCHEMA.fields]
+    doctor, hospital = names.index("doctor"), names.index("hospital")
+    names[doctor], names[hospital] = names[hospital], names[doctor]
+    with open(f"{scratch}/swapped.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(names) + "\n")
+        fh.write("1,f.csv,2020-01-01T00:00:00.000000Z,Ann,3,F,A+,Flu,2020-01-01,H,D,I,1.00,1,Urgent,2020-01-02,M,Normal\n")
+    with pytest.raises(Exception):
+        build.load_staging(spark, f"{scratch}/swapped.csv", f"{scratch}/swapped-load")
+    assert publish.current(spark, f"{scratch}/swapped-load") is None
+
+
+def test_plain_files_match_columns_by_name_and_number_lines(spark, scratch):
+    names = [*reversed(STAGING_COLUMNS)]
+    line = dict.fromkeys(names, "")
+    os.mkdir(f"{scratch}/plain")
+    for file, patients in (("a", ["Zoe", '""', "\\N"]), ("b", ["Ann", "Ann"])):
+        with open(f"{scratch}/plain/{file}.csv", "w", encoding="utf-8") as fh:
+            fh.write(",".join(names) + "\n")
+            fh.writelines(",".join((line | {"name": p, "age": "7"})[n] for n in names) + "\n" for p in patients)
+    build.load_plain_files(spark, f"{scratch}/plain/*.csv", f"{scratch}/plain-load")
+    rows = publish.read_published(spark, f"{scratch}/plain-load", "staging").orderBy("line_number").collect()
+    assert [(r.line_number, r.name, r.age, r.doctor) for r in rows] == [
+        (1, "Zoe", 7, None), (2, "", 7, None), (3, "\\N", 7, None), (4, "Ann", 7, None), (5, "Ann", 7, None)
+    ]
+    with open(f"{scratch}/short.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(names[1:]) + "\n")
+    with pytest.raises(ValueError):
+        build.load_plain_files(spark, f"{scratch}/short.csv", f"{scratch}/short-load")
+
+
+def test_every_dimension_has_a_row_count(spark, records):
+    counts = dimension_row_counts(records.where("false")).collect()
+    assert len(counts) == 6 and all(r.row_count == 0 for r in counts)
+
+
 def test_malformed_value_fails_the_load(spark, scratch):
     path = f"{scratch}/bad-lines.csv"
     with open(path, "w", encoding="utf-8") as fh:
