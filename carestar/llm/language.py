@@ -90,7 +90,8 @@ def learn_languages(
     sizes = sample.groupBy("lang").agg(F.count("*").alias("texts"))
     typical = (
         texts.select("lang", F.explode("grams").alias("gram"))
-        .join(sizes, "lang")
+        # A row per language of the sample: at most ``sample_rows``, and the many n-grams stay where they are.
+        .join(F.broadcast(sizes), "lang")
         .groupBy("lang", "gram")
         .agg(share.alias("share"))
         .where(F.col("share") >= TYPICAL)
