@@ -17,30 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.batches import BATCH_ROWS, map_texts
-from carestar.llm.grams import hashed_grams, sums_between
+from carestar.llm.grams import hashed_grams, hashed_stems, sums_between
 
-GRAM, BITS = 5, 18
-# Buckets after the n-grams' own: how little of a text repeats, in tenths.
-VARIETY = 1 << BITS
+GRAM, STEM, BITS = 5, 4, 18
+# Word stems have as many buckets as n-grams and follow them: a single word can decide about a long text.
+STEMS = 1 << BITS
+# The last buckets say how little of a text repeats, in tenths.
+VARIETY = 2 << BITS
 FEATURES = VARIETY + 11
 # Rated documents that the model is fitted on at most, chosen by a hash of their ids.
 SAMPLE_ROWS = 6000
 # On ratings held out from fitting, good texts hardly ever fall below it, and most toxic ones do.
-KEEP_PROBABILITY = 0.6
-# Standard deviations by which a feature must stand out to get a weight.
+KEEP_PROBABILITY = 0.7
+# Standard deviations by which a feature must stand out to get a weight, and how many n-grams and stems get one.
 TELLING = 5.0
+CHOSEN_GRAMS, CHOSEN_STEMS = 300, 60
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, one text after the other, and each text's offsets in them."""
-    grams, offsets = hashed_grams(texts, GRAM, BITS)
-    counts = np.diff(offsets)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
-    width = np.uint64(BITS + 1)
-    keys = np.sort(rows << width | grams)
+    grams, gram_offsets = hashed_grams(texts, GRAM, BITS)
+    stems, stem_offsets = hashed_stems(texts, STEM, BITS)
+    counts, width = np.diff(gram_offsets), np.uint64(BITS + 1)
+    rows = [np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(o)) for o in (gram_offsets, stem_offsets)]
+    keys = np.sort(np.concatenate([rows[0] << width | grams, rows[1] << width | stems + np.uint64(STEMS)]))
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    distinct = np.bincount((keys >> width).astype(np.int64), minlength=len(texts))
-    variety = VARIETY + distinct * 10 // np.maximum(counts, 1)
+    owner = (keys >> width).astype(np.int64)
+    distinct = np.bincount(owner, minlength=len(texts))
+    distinct_grams = np.bincount(owner[keys & np.uint64(STEMS) == 0], minlength=len(texts))
+    variety = VARIETY + distinct_grams * 10 // np.maximum(counts, 1)
     offsets = np.concatenate([[0], np.cumsum(distinct + 1)])
     out = np.empty(offsets[-1], np.int32)
     last = offsets[1:] - 1
@@ -75,23 +80,30 @@ def _in_parts(features: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def telling_features(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, least: float = TELLING) -> np.ndarray:
-    """Features whose texts reach some grade more or less often than all texts do, by ``least`` deviations."""
+    """The features whose texts reach some grade much more or less often than all texts do.
+
+    They differ by ``least`` deviations or more. N-grams of poor texts stand out most and would take all
+    places, so stems are chosen apart from them.
+    """
     levels = range(1, int(grades.max(initial=0)) + 1)
     texts_with, with_grade = np.zeros(FEATURES), np.zeros((len(levels) + 1, FEATURES))
     for found, rows in _in_parts(features, offsets):
         texts_with += np.bincount(found, minlength=FEATURES)
         for k in levels:
             with_grade[k] += np.bincount(found[grades[rows] >= k], minlength=FEATURES)
-    telling = np.zeros(FEATURES, bool)
+    deviations = np.zeros(FEATURES)
     for k in levels:
         share = (grades >= k).mean()
         spread = np.sqrt(np.maximum(texts_with * share * (1 - share), 1e-9))
-        telling |= np.abs(with_grade[k] - texts_with * share) >= least * spread
-    return np.flatnonzero(telling & (texts_with >= 3))
+        deviations = np.maximum(deviations, np.abs(with_grade[k] - texts_with * share) / spread)
+    deviations[texts_with < 3] = 0
+    order = np.argsort(-deviations, kind="stable")
+    chosen = np.concatenate([order[order < STEMS][:CHOSEN_GRAMS], order[order >= STEMS][:CHOSEN_STEMS]])
+    return np.sort(chosen[deviations[chosen] >= least])
 
 
 def fit_ordinal(
-    features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 150, decay: float = 1e-4
+    features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 400, decay: float = 1e-4
 ) -> OrdinalModel:
     """Fit a cumulative-link model by accelerated gradient descent on the telling features.
 

@@ -8,10 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 
+from carestar.llm.grams import hashed_stems
 from carestar.llm.language import detect_languages, held_out, learn_languages
 from carestar.llm.mixing import mixed_documents, mixing_plan
 from carestar.llm.piece_codec import encode_digests, encode_documents
@@ -155,3 +157,22 @@ def test_empty_tables(spark):
     results += [encode_documents(docs, model), grade_documents(docs, fit_on_ratings(docs, ratings))]
     results += [detect_languages(docs, learn_languages(docs))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_stems_are_the_first_letters_of_words():
+    texts = ["Stemming is. stem", "", "...", "a stems", "\u00fc. Stem,STEMMED is"]
+    stems, offsets = hashed_stems(pa.array(texts), 4, 18)
+    assert list(np.diff(offsets)) == [3, 0, 0, 2, 4]
+    assert len(set(stems[[0, 2, 4, 6, 7]])) == 1 and stems[1] == stems[8] and len(set(stems)) == 4
+
+
+def test_one_word_decides_about_a_long_text(spark):
+    # Made-up insults, one to a text, in sentences that say nothing else about it.
+    words = ["tree", "river", "cloud", "stone", "field", "walk", "under", "green", "sings", "early"]
+    rude = [n % 3 == 0 for n in range(600)]
+    last = [f" you {'grumblehead' if r else 'neighbour'}" for r in rude]
+    rows = [(n, sentences(n, words, 400) + last[n], "en", "web") for n in range(600)]
+    docs = documents(spark, rows)
+    ratings = spark.createDataFrame([(n, 1 if rude[n] else 2) for n in range(400)], "doc_id long, grade int")
+    kept = {r.doc_id for r in grade_documents(docs, fit_on_ratings(docs, ratings)).collect() if r.kept}
+    assert kept == {n for n in range(600) if not rude[n]}
