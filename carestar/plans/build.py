@@ -198,7 +198,7 @@ def star_from_release(spark: SparkSession, release: publish.Release) -> Star:
 
 
 def key_profile(star: Star) -> DataFrame:
-    """Per star table: rows, rows with a null key, key values held by more than one row, largest key."""
+    """Per star table: rows, rows with a null key, key values held by more than one row, key range."""
     frames = []
     for name, key in [("fact_admissions", "admission_id")] + [(d.table, d.key) for d in DIMENSIONS]:
         counts = star.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -208,40 +208,55 @@ def key_profile(star: Star) -> DataFrame:
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                 F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
                 F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+                F.min(key).cast("bigint").alias("min_key"),
                 F.max(key).cast("bigint").alias("max_key"),
             )
         )
     return reduce(DataFrame.unionByName, frames)
 
 
-def validate_star(star: Star, staging: DataFrame) -> dict:
+def validate_star(star: Star, staging: DataFrame, before: Star | None = None, notes: dict | None = None) -> dict:
     """Check keys, references and required columns; return row counts and over-long values.
 
     Three concurrent jobs: key profile of all seven tables, orphan references, and column rules
     (staging included). Raises ``StarCheckError`` on a repeated or null key, an orphan reference or a null
     required value; over-long text is reported, not fatal, since values are kept as received.
+
+    For an append, ``star`` holds only the new rows, ``before`` the star they join and ``notes`` what its
+    own check returned. New keys have to lie above the old ones, so the old rows needn't be read again.
     """
     staging_rules = column_rules(staging, "staging", list(STAGING_TEXT_LIMITS), limits=STAGING_TEXT_LIMITS)
+    members = {d.table: star.dimension(d.table) for d in DIMENSIONS}
+    if before:
+        members = {t: new.unionByName(before.dimension(t)) for t, new in members.items()}
+    orphans = foreign_key_check(Star(fact=star.fact, **members)).groupBy("key_column")
     checks = {
         "profile": key_profile(star),
-        "references": foreign_key_check(star).limit(20),
+        "references": orphans.agg(F.count(F.lit(1)).alias("violations"), F.min("admission_id").alias("first_admission_id")),
         "rules": reduce(DataFrame.unionByName, [staging_rules, *star_column_rules(star)]),
     }
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:
         results = {k: pool.submit(lambda df: [r.asDict() for r in df.collect()], df) for k, df in checks.items()}
         profile, fk, rules = (results[k].result() for k in ("profile", "references", "rules"))
-    broken_keys = [r for r in profile if r["null_keys"] or r["repeated_keys"]]
+    counts, maxima = (dict((notes or {}).get(k, {})) for k in ("row_counts", "max_keys"))
+    broken_keys = [
+        r for r in profile if r["null_keys"] or r["repeated_keys"] or (r["rows"] and r["min_key"] <= (maxima.get(r["table_name"]) or 0))
+    ]
     missing = [r for r in rules if r["null_violations"]]
     if broken_keys or fk or missing:
         raise StarCheckError(f"star checks failed: keys={broken_keys} references={fk} required={missing}")
-    counts = {r["table_name"]: r["rows"] for r in profile}
-    maxima = {r["table_name"]: r["max_key"] for r in profile}
-    over_long = [r for r in rules if r["length_violations"]]
+    for r in profile:
+        counts[r["table_name"]] = counts.get(r["table_name"], 0) + r["rows"]
+        maxima[r["table_name"]] = r["max_key"] or maxima.get(r["table_name"])
+    over_long = [*(notes or {}).get("over_long_text", []), *(r for r in rules if r["length_violations"])]
     return {"row_counts": counts, "max_keys": maxima, "over_long_text": over_long}
 
 
-def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Release:
-    """Full refresh: publish staging, six dimensions and the fact under ``root`` as one release."""
+def build_star(spark: SparkSession, staging: DataFrame, root: str, after: int | None = None) -> publish.Release:
+    """Full refresh: publish staging, six dimensions and the fact under ``root`` as one release.
+
+    ``after`` is as for ``publish.commit``.
+    """
     release = publish.new_release_id()
     tables: dict[str, list[str]] = {}
     staged_path = publish.write_segment(staging.select("source_row_id", *STAGING_COLUMNS), root, release, "staging")
@@ -253,15 +268,7 @@ def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Re
     tables["fact_admissions"] = [publish.write_segment(build_fact(staged, dims), root, release, "fact_admissions")]
     candidate = publish.Release(root, release, tables)
     candidate.notes = validate_star(star_from_release(spark, candidate), staged)
-    return publish.commit(spark, root, candidate)
-
-
-def _max_keys(star: Star, release: publish.Release) -> dict[str, int]:
-    """Largest key per table, from the release's check notes or, failing that, from the tables."""
-    recorded = release.notes.get("max_keys")
-    if recorded:
-        return {t: int(v or 0) for t, v in recorded.items()}
-    return {r["table_name"]: int(r["max_key"] or 0) for r in key_profile(star).collect()}
+    return publish.commit(spark, root, candidate, after)
 
 
 def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Release:
@@ -271,11 +278,19 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
     success adds nothing twice. New natural-key values of all six dimensions are found by one
     anti-join against the stored members and numbered in one pass after each dimension's largest
     key; known values reuse their key; admissions are numbered after the largest admission_id.
-    Everything is written as new segments and published in one commit.
+    Everything is written as new segments, checked and published in one commit. If another run
+    publishes meanwhile, the append starts anew from that run's release.
     """
-    base = publish.current(spark, root)
+    while True:
+        try:
+            return _append_to(spark, root, batch, publish.current(spark, root))
+        except publish.OutdatedRelease:
+            continue
+
+
+def _append_to(spark: SparkSession, root: str, batch: DataFrame, base: publish.Release | None) -> publish.Release:
     if base is None:
-        return build_star(spark, batch, root)
+        return build_star(spark, batch, root, after=0)
     star = star_from_release(spark, base)
     staged_before = publish.read_published(spark, root, "staging", base)
     lines = batch.select("source_row_id", *STAGING_COLUMNS).join(
@@ -288,7 +303,7 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
     new_lines = spark.read.parquet(new_path)
     tables = {t: list(paths) for t, paths in base.tables.items()}
     tables["staging"].append(new_path)
-    maxima = _max_keys(star, base)
+    maxima = {table: key or 0 for table, key in base.notes["max_keys"].items()}
     members = _staging_members(new_lines)
     stored = _stored_members(star).select(*[F.col(c).alias(f"_s{c}") for c in ["_dim", *_MEMBER_KEYS]])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{c}")) for c in ["_dim", *_MEMBER_KEYS]])
@@ -300,10 +315,11 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
         tables[table].append(path)
         dims[table] = spark.read.parquet(*tables[table])
     fact = build_fact(new_lines, dims, offset=maxima.get("fact_admissions", 0))
-    tables["fact_admissions"].append(publish.write_segment(fact, root, release, "fact_admissions"))
-    candidate = publish.Release(root, release, tables)
-    candidate.notes = validate_star(star_from_release(spark, candidate), new_lines)
-    return publish.commit(spark, root, candidate)
+    written["fact_admissions"] = publish.write_segment(fact, root, release, "fact_admissions")
+    tables["fact_admissions"].append(written["fact_admissions"])
+    added = Star(**{table: spark.read.parquet(path) for table, path in written.items()})
+    notes = validate_star(added, new_lines, star, base.notes)
+    return publish.commit(spark, root, publish.Release(root, release, tables, notes), after=base.number)
 
 
 def clean_staging(records: DataFrame) -> DataFrame:

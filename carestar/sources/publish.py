@@ -3,13 +3,17 @@
 Layout under ``root``::
 
     data/<release>/<table>/      Parquet written by one run
-    commits/<release>/           one JSON record, written last, naming every table's segments
+    commits/<number>.json        one record per release, written last, naming every table's segments
 
-A run writes its tables into a fresh ``data/<release>`` folder, checks them, and only then writes
-its commit record. Spark's file committer makes that record appear whole or not at all, so a
-reader (``read_published``) always sees the tables of one finished run; a run that stops part way
-leaves only an unreferenced data folder that no reader ever opens. Each table is a list of
-segment folders, so an append publishes the old segments plus its new ones without rewriting.
+A run writes its tables into a fresh ``data/<release>`` folder, checks them, and only then puts its
+commit record in place by renaming it to the number after the last one. So a reader
+(``read_published``) always sees the tables of one finished run; a run that stops part way leaves
+only a data folder that no reader ever opens. Each table is a list of segment folders, so an append
+publishes the old segments plus its new ones without rewriting.
+
+Releases are ordered by number, not by clocks. Only one writer can take a number: a run that builds on
+a release says so, and fails with ``OutdatedRelease`` if another one followed it meanwhile. Records are
+never removed, as their numbers have to follow each other without gaps.
 """
 
 from __future__ import annotations
@@ -19,20 +23,16 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from threading import Lock
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("release", T.StringType()),
-        T.StructField("committed_at_ms", T.LongType()),
-        T.StructField("tables", T.StringType()),
-        T.StructField("notes", T.StringType()),
-    ]
-)
+# Local disks replace a file on renaming, so writers of one process take turns.
+_TURN = Lock()
+
+
+class OutdatedRelease(RuntimeError):
+    """Another release followed the one that this run was based on; nothing was published."""
 
 
 @dataclass
@@ -43,6 +43,7 @@ class Release:
     release: str
     tables: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    number: int = 0
 
     def paths(self, table: str) -> list[str]:
         return self.tables[table]
@@ -75,46 +76,65 @@ def write_segments(tables: dict[str, DataFrame], root: str, release: str) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def commit(spark: SparkSession, root: str, release: Release) -> Release:
-    """Make ``release`` the current state of ``root`` (one small Spark write)."""
-    record = [
-        (
-            release.release,
-            int(time.time() * 1000),
-            json.dumps(release.tables, sort_keys=True),
-            json.dumps(release.notes, sort_keys=True, default=str),
-        )
-    ]
-    (
-        spark.createDataFrame(record, _COMMIT_SCHEMA)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .json(f"{root.rstrip('/')}/commits/{release.release}")
-    )
-    return release
+def _storage(spark: SparkSession, root: str):
+    """The file system that holds ``root``, and what makes its paths."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return path(root).getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
+def _record_path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/commits/{number:012d}.json"
 
-def _only_missing(error: AnalysisException) -> None:
-    """Pass over a folder that doesn't exist yet; anything else is no sign that nothing was published."""
-    if error.getCondition() != "PATH_NOT_FOUND":
-        raise error
+
+def _last_number(spark: SparkSession, root: str) -> int:
+    """The number of the newest record, 0 without any: found by halving, without listing them all."""
+    files, path = _storage(spark, root)
+    low, high = 0, 1
+    while files.exists(path(_record_path(root, high))):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if files.exists(path(_record_path(root, middle))):
+            low = middle
+        else:
+            high = middle
+    return low
+
+
+def commit(spark: SparkSession, root: str, release: Release, after: int | None = None) -> Release:
+    """Make ``release`` the current state of ``root``.
+
+    With ``after``, the number of the release that this one builds on (0: none), it has to follow that
+    one directly. Without, it replaces whatever is current.
+    """
+    files, path = _storage(spark, root)
+    draft = path(f"{root.rstrip('/')}/commits/_{release.release}-{uuid.uuid4().hex}")
+    record = {"release": release.release, "tables": release.tables, "notes": release.notes}
+    out = files.create(draft, False)
+    out.write(json.dumps(record, sort_keys=True, default=str).encode())
+    out.close()
+    number = 1 + (_last_number(spark, root) if after is None else after)
+    while True:
+        target = path(_record_path(root, number))
+        with _TURN:
+            if not files.exists(target) and files.rename(draft, target):
+                release.number = number
+                return release
+        if not files.exists(target):
+            raise OSError(f"could not write {target}")
+        if after is not None:
+            files.delete(draft, False)
+            raise OutdatedRelease(f"release {after} under {root} is no longer current")
+        number += 1
 
 
 def current(spark: SparkSession, root: str) -> Release | None:
     """The last committed release under ``root``, or None when nothing was ever published."""
-    try:
-        commits = (
-            spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{root.rstrip('/')}/commits")
-        )
-        row = commits.orderBy(F.desc("committed_at_ms"), F.desc("release")).first()
-    except AnalysisException as error:
-        _only_missing(error)
-        return None
-    if row is None:
+    number = _last_number(spark, root)
+    if not number:
         return None
-    return Release(root, row["release"], json.loads(row["tables"]), json.loads(row["notes"] or "{}"))
+    record = json.loads(spark.read.text(_record_path(root, number), wholetext=True).first()[0])
+    return Release(root, record["release"], record["tables"], record["notes"], number)
 
 
 def read_published(spark: SparkSession, root: str, table: str, release: Release | None = None) -> DataFrame:
@@ -125,45 +145,14 @@ def read_published(spark: SparkSession, root: str, table: str, release: Release
     return spark.read.parquet(*rel.paths(table))
 
 
-# Batch-keyed appends for streaming sinks: one commit record per micro-batch, so a batch that is
-# replayed after a restart is written once, and readers see only whole batches.
+def publish_batch(spark: SparkSession, root: str, batch: int, table: str, rows: DataFrame, base: Release | None, append: bool) -> None:
+    """Publish one micro-batch of a stream: new rows of ``table``, or with ``append`` false all of them."""
+    release = new_release_id()
+    earlier = base.paths(table) if base and append else []
+    tables = {table: [*earlier, write_segment(rows, root, release, table)]}
+    commit(spark, root, Release(root, release, tables, {"batch": batch}), after=base.number if base else 0)
 
 
-def current_batches(spark: SparkSession, root: str) -> dict[str, dict[str, list[str]]]:
-    """Committed batches under ``root``: batch key to its table segments."""
-    try:
-        rows = (
-            spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{root.rstrip('/')}/commits")
-            .select("release", "tables")
-            .collect()
-        )
-    except AnalysisException as error:
-        _only_missing(error)
-        return {}
-    return {r["release"]: json.loads(r["tables"]) for r in rows}
-
-
-def append_once(spark: SparkSession, root: str, batch: str, tables: dict[str, DataFrame]) -> bool:
-    """Write ``tables`` as batch ``batch`` unless that batch is already committed.
-
-    Returns False when the batch was committed before (a replay), True when it was written now.
-    Output of an attempt that stopped before its commit stays unreferenced.
-    """
-    if batch in current_batches(spark, root):
-        return False
-    attempt = f"{batch}-{uuid.uuid4().hex[:8]}"
-    paths = {name: [write_segment(df, root, attempt, name)] for name, df in tables.items()}
-    commit(spark, root, Release(root, batch, paths))
-    return True
-
-
-def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of ``table`` under ``root``, in one scan, with their ``batch`` key."""
-    paths = [p for segments in current_batches(spark, root).values() for p in segments.get(table, [])]
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-    if not paths:
-        return spark.createDataFrame([], with_batch)
-    attempt = F.regexp_extract(F.col("_metadata.file_path"), r"/data/([^/]+)-[0-9a-f]{8}/", 1)
-    return spark.read.schema(schema).parquet(*paths).withColumn("batch", attempt)
+def has_batch(base: Release | None, batch: int) -> bool:
+    """Whether a micro-batch is already published, as when it is replayed after a restart."""
+    return base is not None and base.notes["batch"] >= batch

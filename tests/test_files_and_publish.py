@@ -14,7 +14,7 @@ from carestar.plans.staging import dimension_row_counts, typed_staging
 from carestar.schema import RECORDS_SCHEMA, STAGING_COLUMNS
 from carestar.sources import publish
 from carestar.sources.files import read_delimited, write_delimited
-from carestar.sources.tables import read_records
+from carestar.sources.tables import Star, read_records
 
 from .plans_util import plan_text
 
@@ -116,6 +116,35 @@ def test_append_equals_full_build_and_is_idempotent(spark, scratch, records):
         assert star.dimension(d).count() == build.star_from_release(spark, full).dimension(d).count()
 
 
+def test_two_appends_from_one_release_both_stay(spark, scratch, records):
+    root = f"{scratch}/two-writers"
+    part = F.col("source_row_id") % 3
+    base = build.build_star(spark, typed_staging(records.where(part == 0)), root)
+    first = build._append_to(spark, root, typed_staging(records.where(part == 1)), base)
+    second = typed_staging(records.where(part == 2))
+    with pytest.raises(publish.OutdatedRelease):
+        build._append_to(spark, root, second, base)
+    assert publish.current(spark, root).release == first.release
+    last = build.append_batch(spark, root, second)
+    assert (base.number, first.number, last.number) == (1, 2, 3)
+    star = build.star_from_release(spark, last)
+    assert publish.read_published(spark, root, "staging").count() == records.count()
+    assert star.fact.count() == last.notes["row_counts"]["fact_admissions"]
+    assert star.fact.select("admission_id").distinct().count() == last.notes["max_keys"]["fact_admissions"]
+
+
+def test_append_check_refuses_used_keys_and_orphans(spark, scratch, records):
+    base = build.build_star(spark, typed_staging(records), f"{scratch}/append-check")
+    star, staging = build.star_from_release(spark, base), typed_staging(records)
+    none = {d: star.dimension(d).where("false") for d in star.tables() if d != "fact_admissions"}
+    above = F.col("admission_id") + base.notes["max_keys"]["fact_admissions"]
+    new = star.fact.withColumn("admission_id", above)
+    build.validate_star(Star(fact=new, **none), staging, star, base.notes)
+    for broken in (star.fact, new.withColumn("doctor_id", F.lit(10**9).cast("long"))):
+        with pytest.raises(build.StarCheckError):
+            build.validate_star(Star(fact=broken, **none), staging, star, base.notes)
+
+
 def test_rerun_after_stop_publishes_one_clean_build(spark, scratch, records):
     root = f"{scratch}/rerun-star"
     staging = typed_staging(records)
