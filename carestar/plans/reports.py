@@ -67,6 +67,8 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "room_occupancy_by_month": hospitals.room_occupancy_by_month,
     "readmission_rate_by_hospital": visits.readmission_rate_by_hospital,
     "doctor_continuity": visits.doctor_continuity,
+    "return_conditions": visits.return_conditions,
+    "care_episodes": visits.care_episodes,
 }
 
 _SUITE_SCHEMA = T.StructType(
