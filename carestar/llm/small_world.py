@@ -2,8 +2,9 @@
 
 Each shard of the vectors gets a graph of several layers, each a sample of the one below. A search
 descends through them and follows links towards the query, holding a beam of the best vectors seen.
-All vectors search the graphs of all shards. A few searches of each task are audited against a full
-comparison, and the beam widens until they find what there is.
+All vectors search the graphs of all shards. A few searches of each task that have something to find
+are audited against a full comparison, and the beam widens until they find it. If the widest beam misses
+too much, the task compares its vectors fully.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from carestar.llm.vectors import matrix, search_shards, usable
 MIN_COSINE = 0.9
 # Links per vector, beam while building and at first when searching.
 LINKS, BUILD_BEAM, BEAM = 16, 32, 24
-# Searches of each task that are audited, and the share of near vectors that they have to find.
+# With a wider beam, searching a shard takes longer than comparing all of it.
+WIDEST_BEAM = 96
+# Searches of each task that are audited at least, and the share of its near vectors that one has to find on average.
 AUDITED, RECALL = 64, 0.99
 SHARD_ROWS, QUERY_ROWS = 65536, 65536
 # Searches that run side by side.
 TOGETHER = 512
+# Vectors that are compared with a whole shard at once.
+COMPARED = 64
 # Graphs hold single precision; cosines this near to the limit are decided in double precision.
 ROUNDING = 1e-5
 ABSENT = -1
@@ -157,43 +162,61 @@ class SmallWorld:
         order = np.argsort(-scores, axis=1)
         return np.take_along_axis(ids, order, axis=1), np.take_along_axis(scores, order, axis=1)
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         """Pairs (query, row) of unit vectors with a cosine of ``least`` or more, in pieces of bounded size.
 
         A beam that is full of them widens once. What fills that too has so many near vectors that a
-        full comparison is the shorter way.
+        full comparison is the shorter way. So it is for all queries if the beam is over ``WIDEST_BEAM`` or
+        the graph isn't larger than that. Each piece says whether it comes from full comparisons.
         """
-        crowded = []
-        for start in range(0, len(queries), TOGETHER):
-            asked = np.arange(start, min(start + TOGETHER, len(queries)))
+        walking = len(queries) if beam <= WIDEST_BEAM < len(self.rows) else 0
+        crowded = [np.arange(walking, len(queries))]
+        for start in range(0, walking, TOGETHER):
+            asked = np.arange(start, min(start + TOGETHER, walking))
             entries = self._descend(queries[asked])
-            for width in (beam, 4 * beam):
-                width = min(width, len(self.rows))
+            for width in sorted({beam, WIDEST_BEAM}):
                 ids, scores = self._walk(self.layers[-1], queries[asked], entries, width)
-                full = (scores[:, -1] >= least - ROUNDING) & (width < len(self.rows))
+                full = scores[:, -1] >= least - ROUNDING
                 at, place = np.nonzero((scores >= least - ROUNDING) & ~full[:, None])
                 a, b = asked[at], self.rows[ids[at, place]]
                 exact = np.einsum("ij,ij->i", queries[a], self.exact[b]) >= least
-                yield a[exact], b[exact]
+                yield a[exact], b[exact], False
                 asked, entries = asked[full], entries[full]
                 if not len(asked):
                     break
             crowded.append(asked)
-        crowded = np.concatenate(crowded) if crowded else np.zeros(0, np.int64)
-        for start in range(0, len(crowded), 64):
-            asked = crowded[start : start + 64]
+        crowded = np.concatenate(crowded)
+        for start in range(0, len(crowded), COMPARED):
+            asked = crowded[start : start + COMPARED]
             at, rows = np.nonzero(queries[asked] @ self.exact.T >= least)
-            yield asked[at], rows
+            yield asked[at], rows, True
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float) -> int:
-    """A beam with which a sample of the queries finds what a full comparison finds."""
-    # Searches that have something to find tell most, so the audit draws them from a larger sample.
-    sample = np.random.default_rng(7).permutation(len(queries))[: 8 * AUDITED]
-    near = (queries[sample] @ graph.exact.T >= least).sum(axis=1)
-    sample, near = sample[near > 1][:AUDITED], near[near > 1][:AUDITED]
+def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, ids: np.ndarray, others: np.ndarray) -> int:
+    """A beam with which a sample of the queries finds what a full comparison finds.
+
+    ``ids`` are those of the queries and ``others`` those of the graph's rows; finding oneself doesn't
+    count. The sample grows until it has enough queries with something to find, or all of them.
+    """
+    order = np.random.default_rng(7).permutation(len(queries))
+    sample, near = order[:0], order[:0]
+    for start in range(0, len(order), COMPARED):
+        drawn = order[start : start + COMPARED]
+        at, rows = np.nonzero(queries[drawn] @ graph.exact.T >= least)
+        there = np.bincount(at[ids[drawn[at]] != others[rows]], minlength=len(drawn))
+        sample, near = np.concatenate([sample, drawn[there > 0]]), np.concatenate([near, there[there > 0]])
+        if len(sample) >= AUDITED:
+            break
     beam = BEAM
-    while beam < len(graph.rows) and sum(len(a) for a, _ in graph.within(queries[sample], least, beam)) < RECALL * near.sum():
+    while beam <= WIDEST_BEAM:
+        found, walked = np.zeros(len(sample)), np.ones(len(sample), bool)
+        for a, b, compared in graph.within(queries[sample], least, beam):
+            found += np.bincount(a[ids[sample[a]] != others[b]], minlength=len(sample))
+            if compared:
+                walked[a] = False
+        # Each search counts alike, however much it finds, and only those that rely on the graph.
+        if not walked.any() or (found[walked] / near[walked]).mean() >= RECALL:
+            break
         beam *= 2
     return beam
 
@@ -208,7 +231,7 @@ def shard_links(shard: pa.Table, block: pa.Table, least: float) -> pa.Table:
     if len(shard) and len(ids):
         stored, asked = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (matrix(shard["vector"]), matrix(block["vector"])))
         graph = SmallWorld(stored)
-        for a, b in graph.within(asked, least, audited_beam(graph, asked, least)):
+        for a, b, _ in graph.within(asked, least, audited_beam(graph, asked, least, ids, others)):
             a, b = a[ids[a] != others[b]], b[ids[a] != others[b]]
             counted += np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
             left, right = spanning_links(np.concatenate([left, ids[a]]), np.concatenate([right, others[b]]))

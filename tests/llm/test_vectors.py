@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from carestar.llm.neighbours import nearest_neighbours
-from carestar.llm.small_world import near_duplicate_vectors
+from carestar.llm.small_world import near_duplicate_vectors, shard_links
 
 ODD = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] + [1.0] * 15), (9004, [float("inf")] * 16)]
 
@@ -54,6 +56,21 @@ def test_groups_of_near_vectors(spark):
     assert (odd.n_links == 0).all() and (odd.component_id == odd.index).all() and odd.kept.all()
 
 
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_single_partners_in_another_shard_are_found(crowd):
+    # Vectors without any structure are hard to search for, and a crowd beside them is easy to find.
+    rng = np.random.default_rng(3)
+    stored = rng.standard_normal((8000, 256))
+    asked = stored[:2000] + 0.45 * rng.standard_normal((2000, 256))
+    centre = rng.standard_normal(256)
+    stored, asked = (np.vstack([v, centre + 0.05 * rng.standard_normal((crowd, 256))]) for v in (stored, asked))
+    table = lambda first, v: pa.table({"item": np.arange(first, first + len(v)), "vector": list(v), "copies": np.ones(len(v), np.int64)})
+    found = shard_links(table(0, stored), table(10000, asked), 0.9)
+    unit = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in (asked[:2000], stored)]
+    paired = 10000 + np.flatnonzero((unit[0] @ unit[1].T >= 0.9).any(axis=1))
+    assert len(paired) > 1500 and np.isin(paired, found["a"].to_numpy()).mean() >= 0.97
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item long, vector array<double>")
     assert nearest_neighbours(items, items).count() == 0
