@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.linking import connected_components, spanning_links
 from carestar.llm.storage import checkpointed
-from carestar.llm.vectors import matrix, search_shards, usable
+from carestar.llm.vectors import matrix, part_of, parts_for, search_shards, usable
 
 MIN_COSINE = 0.9
 # Links per vector, beam while building and at first when searching.
@@ -222,23 +222,45 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, ids: np.n
 
 
 def shard_links(shard: pa.Table, block: pa.Table, least: float) -> pa.Table:
-    """What a block of vectors finds in a shard: links that connect the groups, and counts.
+    """What a block of vectors finds in a shard: links that connect the groups, and what counts as linked.
 
-    A row with ``b`` is a link between two items; one without says how many rows ``a`` is linked to.
+    A row without ``links`` connects two items. One with them says how many rows of the shard ``home`` the
+    item ``a`` is linked to: those equal to ``b``, or without ``b`` all that there are. What the graph finds is
+    given for both ends, as the other end's search may have missed it. ``home`` of both tables is the
+    shard that holds an item.
     """
-    ids, others, copies = block["item"].to_numpy(), shard["item"].to_numpy(), shard["copies"].to_numpy()
+    ids, others = block["item"].to_numpy(), shard["item"].to_numpy()
     counted, left, right = np.zeros(len(ids), np.int64), others[:0], others[:0]
+    pairs = [(left, right, np.zeros(0, np.int32), np.zeros(0, np.int64))]
     if len(shard) and len(ids):
+        copies, homes = ([t[c].to_numpy() for t in (block, shard)] for c in ("copies", "home"))
         stored, asked = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (matrix(shard["vector"]), matrix(block["vector"])))
         graph = SmallWorld(stored)
-        for a, b, _ in graph.within(asked, least, audited_beam(graph, asked, least, ids, others)):
+        for a, b, compared in graph.within(asked, least, audited_beam(graph, asked, least, ids, others)):
             a, b = a[ids[a] != others[b]], b[ids[a] != others[b]]
-            counted += np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
+            if compared:
+                counted += np.bincount(a, weights=copies[1][b], minlength=len(ids)).astype(np.int64)
+            else:
+                pairs.append((ids[a], others[b], homes[1][b], copies[1][b]))
+                pairs.append((others[b], ids[a], homes[0][a], copies[0][a]))
             left, right = spanning_links(np.concatenate([left, ids[a]]), np.concatenate([right, others[b]]))
     some = np.flatnonzero(counted)
-    links = pa.table({"a": left, "b": right, "links": np.zeros(len(left), np.int64)})
-    counts = pa.table({"a": ids[some], "b": pa.nulls(len(some), pa.int64()), "links": counted[some]})
-    return pa.concat_tables([links, counts])
+    home = np.full(len(some), shard["home"][0].as_py() if len(some) else 0, np.int32)
+    table = lambda *columns: pa.table(list(columns), ["a", "b", "home", "links"])
+    links = table(left, right, pa.nulls(len(left), pa.int32()), pa.nulls(len(left), pa.int64()))
+    counts = table(ids[some], pa.nulls(len(some), pa.int64()), home, counted[some])
+    return pa.concat_tables([links, counts, table(*map(np.concatenate, zip(*pairs)))])
+
+
+def link_counts(found: DataFrame) -> DataFrame:
+    """How many rows each item is linked to, from either end: columns ``counted`` and ``links``.
+
+    ``found`` is what ``shard_links`` returns. A full comparison with a shard knows all links into it.
+    """
+    once = found.where("links IS NOT NULL").groupBy("a", "home", "b").agg(F.max("links").alias("links"))
+    complete, single = F.max(F.when(F.col("b").isNull(), F.col("links"))), F.sum("links")
+    homes = once.groupBy("a", "home").agg(F.coalesce(complete, single).alias("links"))
+    return homes.groupBy(F.col("a").alias("counted")).agg(F.sum("links").alias("links"))
 
 
 def near_duplicate_vectors(
@@ -254,11 +276,12 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     distinct = rows.where(usable("vector") & F.col("id").isNotNull()).groupBy("vector")
     distinct = checkpointed(distinct.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
+    items = distinct.withColumn("home", part_of("shard", parts_for(distinct, SHARD_ROWS)))
 
     search = partial(shard_links, least=min_cosine)
-    found = checkpointed(search_shards(distinct, distinct, search, "a long, b long, links long", SHARD_ROWS, QUERY_ROWS))
-    links = found.groupBy(F.col("a").alias("counted")).agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("b IS NOT NULL").select("a", "b"))
+    found = checkpointed(search_shards(items, items, search, "a long, b long, home int, links long", SHARD_ROWS, QUERY_ROWS))
+    links = link_counts(found)
+    groups = connected_components(found.where("links IS NULL").select("a", "b"))
     classes = (
         distinct.join(links, F.col("item") == F.col("counted"), "left")
         .join(groups.withColumnRenamed("item", "linked"), F.col("item") == F.col("linked"), "left")

@@ -23,6 +23,16 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
+def part_of(salt: str, parts: int) -> Column:
+    """The part that a row belongs to by its ``item`` id; ``salt`` is "shard" or "block"."""
+    return F.pmod(F.xxhash64("item", F.lit(salt)), F.lit(parts)).cast("int")
+
+
+def parts_for(table: DataFrame, rows: int) -> int:
+    """How many parts of about ``rows`` rows ``table`` has."""
+    return max(1, -(-table.count() // rows))
+
+
 def search_shards(
     items: DataFrame,
     queries: DataFrame,
@@ -37,11 +47,9 @@ def search_shards(
     of a block, and builds whatever index it needs: a block is large enough to be worth one. Tasks
     get more as the tables grow, but none gets larger.
     """
-    shards = max(1, -(-items.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // query_rows))
-    spread = lambda salt, n: F.pmod(F.xxhash64("item", F.lit(salt)), F.lit(n)).cast("int")
+    shards, blocks = parts_for(items, shard_rows), parts_for(queries, query_rows)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = items.select(spread("shard", shards).alias("shard"), every(blocks).alias("block"), *items.columns)
-    asked = queries.select(every(shards).alias("shard"), spread("block", blocks).alias("block"), *queries.columns)
+    stored = items.select(part_of("shard", shards).alias("shard"), every(blocks).alias("block"), *items.columns)
+    asked = queries.select(every(shards).alias("shard"), part_of("block", blocks).alias("block"), *queries.columns)
     pairs = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
     return pairs.applyInArrow(lambda shard, block: search(shard, block), schema)
