@@ -18,6 +18,7 @@ from carestar.llm.piece_codec import encode_documents
 from carestar.llm.quality import document_ratings, fit_on_ratings, select_documents
 from carestar.llm.secret_scan import redact_secrets
 from carestar.llm.simhash import simhash_groups
+from carestar.llm.storage import stored
 from carestar.session import work_root
 
 
@@ -30,10 +31,15 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows with a null id can't be told apart later and go; of rows with one id, one stays.
+    Each row gets a key of its own, as ids may be missing or stand for several texts. A document without
+    an id stays if none of its near copies has one.
     """
-    first = simhash_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    # Written once, as keys given anew could differ.
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    groups = simhash_groups(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
