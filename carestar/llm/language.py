@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from carestar.llm.batches import map_texts
 from carestar.llm.grams import hashed_grams, sums_between
+from carestar.llm.storage import checkpointed
 
 GRAM, HASH_BITS = 4, 48
 # Look-ups per n-gram and places of each filter.
 HASHES, PLACE_BITS = 3, 16
-# Documents that the filters are filled from at most, chosen by a hash of their ids.
+# Documents of each language that its filter is filled from, about; of a rarer one, all.
 SAMPLE_ROWS = 6000
 # An n-gram is typical of a language if this share of its sampled texts holds it.
 TYPICAL = 0.1
@@ -72,14 +73,18 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(
     docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> LanguageFilters:
-    """Fill the filters from documents with a known language, ``sample_rows`` of them at most.
+    """Fill the filters from documents with a known language, about ``sample_rows`` of each.
 
-    Rows with a null text or language teach nothing. N-grams are counted by Spark; only the typical
-    ones of each language come back.
+    A language with fewer documents is learned from all of them, however large the table is. Rows with a
+    null text or language teach nothing. N-grams are counted by Spark; only the typical ones of each
+    language come back.
     """
-    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
-    chosen = known.dropna(subset=["lang", "text"]).select("order").orderBy("order").limit(sample_rows).agg(F.max("order"))
-    sample = known.dropna(subset=["lang", "text"]).where(F.col("order") <= chosen.first()[0])
+    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    known = known.dropna(subset=["lang", "text"])
+    # A hash picks the same documents each time. It includes the text, as ids may be missing.
+    all_rows = checkpointed(known.groupBy("lang").agg(F.count("*").alias("all_rows")))
+    picked = F.pmod(F.xxhash64("id", "text"), F.col("all_rows")) < sample_rows
+    sample = known.join(F.broadcast(all_rows), "lang").where(picked).select("lang", "text")
 
     def extract(texts: pa.Array) -> dict[str, list]:
         grams, offsets = _grams(texts)
@@ -90,7 +95,7 @@ def learn_languages(
     sizes = sample.groupBy("lang").agg(F.count("*").alias("texts"))
     typical = (
         texts.select("lang", F.explode("grams").alias("gram"))
-        # A row per language of the sample: at most ``sample_rows``, and the many n-grams stay where they are.
+        # A row per language, so the many n-grams stay where they are.
         .join(F.broadcast(sizes), "lang")
         .groupBy("lang", "gram")
         .agg(share.alias("share"))

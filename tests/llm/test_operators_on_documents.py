@@ -149,6 +149,14 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    words = {"en": ["the", "house", "through", "with"], "fr": ["été", "maison", "dans", "que"]}
+    rows = [(n, sentences(n, words[lang], 30), lang, "web") for n in range(3000) for lang in ["fr" if n % 1000 == 7 else "en"]]
+    docs = documents(spark, rows)
+    found = detect_languages(docs, learn_languages(docs, sample_rows=100)).collect()
+    assert {r.doc_id for r in found if r.lang_pred == "fr"} == {7, 1007, 2007}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     ratings = spark.createDataFrame([], "doc_id long, grade int")
