@@ -1,23 +1,23 @@
 """Dense, repeatable row numbering (1..N in a given order) without a single-task window.
 
-``row_number()`` over an unpartitioned window moves every row into one task. Instead the rows are
-range-partitioned and sorted on the order columns, each row records its partition and position
-(``monotonically_increasing_id`` packs both), and the result is checkpointed so the sampled range
-bounds cannot change between the two passes. Per-partition row counts (one number per partition,
-the only data that reaches the driver) give each partition's offset, and the key is offset +
-position. Every stage over the rows themselves is parallel.
+``row_number()`` over an unpartitioned window moves every row into one task. Here a sample of the
+order columns gives fixed bounds, which cut the order into parts of about equal size. Counting the
+rows of each part gives the number before its first row, and a window within each part the rest.
+Only the last step moves whole rows, once. The bounds are constants of the plan, so a task that is
+repeated after a lost executor puts every row where it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestar.session import checkpoint_dir
-
-_POSITION_BITS = 33
+# Rows that one task sorts and numbers, as far as the order columns tell them apart.
+PART_ROWS = 1_000_000
+# Sampled rows per part; more make the parts more even.
+SAMPLED = 50
 
 
 def partition_offset(sizes: dict[int, int], part: Column) -> Column | None:
@@ -35,42 +35,48 @@ def partition_offset(sizes: dict[int, int], part: Column) -> Column | None:
     return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
 
 
-def _partition_count(df: DataFrame) -> int:
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return max(1, int(configured))
+def _sortable(order: Sequence[str]) -> Column:
+    """The order columns as one value that compares as they do, nulls last."""
+    return F.struct(*[x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+
+
+def _part(order: Column, bounds: list[Column]) -> Column:
+    """How many of the ascending ``bounds`` lie at or below ``order``, found by halving."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    below = lambda at, step: F.get(F.array(*bounds), at + step - 1) <= order
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at, step), at + step).otherwise(at))
 
 
 def number_rows(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    key: str,
-    partitions: int | None = None,
+    df: DataFrame, order: Sequence[str], key: str, partitions: int | None = None, keys: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``key`` numbering the rows 1..N in ``order`` (which should be a total order).
+    """Add ``key`` numbering the rows 1..N by the columns ``order``, ascending with nulls last.
 
-    The result is backed by a reliable checkpoint in the session's checkpoint folder, so it is
-    stable for the rest of the job and survives the loss of executors.
+    The order should tell all rows apart; rows that it doesn't are numbered in any order among
+    themselves. Its columns are read three times, the other columns once. Where ``df`` is costly to
+    compute, ``keys`` names a cheaper table that holds the same order columns for the same rows.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or _partition_count(df)
-    placed = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    located = placed.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
-    # One row per non-empty partition: the offsets are bounded by the partition count.
-    sizes = {
-        r["_part"]: r["_size"]
-        for r in located.groupBy("_part").agg((F.max("_pos") + 1).alias("_size")).collect()
-    }
+    placed = (keys or df).select(_sortable(order).alias("_order"))
+    count = placed.count()
+    at_least = min(spark.sparkContext.defaultParallelism, -(-count // 1000))
+    parts = partitions or max(1, at_least, -(-count // PART_ROWS))
+    bounds: list[Column] = []
+    if parts > 1 and count:
+        sample = placed.sample(min(1.0, SAMPLED * parts / count), seed=7).sort("_order").collect()
+        types = [f.dataType for f in placed.schema["_order"].dataType.fields]
+        for place in range(1, parts):
+            if place * len(sample) // parts:
+                values = sample[place * len(sample) // parts]["_order"]
+                names = placed.schema["_order"].dataType.names
+                bounds.append(F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)]))
+    counted = placed.groupBy(_part(F.col("_order"), bounds).alias("_part")).count().collect()
+    sizes = {r["_part"]: r["count"] for r in counted}
     offset = partition_offset(sizes, F.col("_part"))
     if offset is None:
-        return located.withColumn(key, F.lit(None).cast("bigint")).drop("_mid", "_part", "_pos")
-    numbered = located.withColumn(key, (offset + F.col("_pos") + 1).cast("bigint"))
-    return numbered.drop("_mid", "_part", "_pos")
+        return df.withColumn(key, F.lit(None).cast("bigint"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*[F.asc_nulls_last(c) for c in order]))
+    parted = df.withColumn("_part", _part(_sortable(order), bounds)).repartitionById(len(bounds) + 1, F.col("_part"))
+    return parted.withColumn(key, (offset + within).cast("bigint")).drop("_part")

@@ -34,7 +34,7 @@ from carestar.schema import (
     STAGING_TEXT_LIMITS,
     Dimension,
 )
-from carestar.session import location_for
+from carestar.session import checkpoint_dir, location_for
 from carestar.sources import publish
 from carestar.sources.files import read_delimited, read_plain
 from carestar.sources.tables import Star, read_records
@@ -46,8 +46,10 @@ class StarCheckError(RuntimeError):
     """A built table broke a key, reference or required-column rule; nothing was published."""
 
 
-def _natural_order(dim: Dimension) -> list[Column]:
-    return [F.asc_nulls_last(c) for c in dim.columns]
+def _computed(keys: DataFrame) -> DataFrame:
+    """``keys`` computed once into the shared checkpoint folder, as numbering reads them repeatedly."""
+    checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint()
 
 
 def dimension_values(staging: DataFrame, dim: Dimension) -> DataFrame:
@@ -58,7 +60,7 @@ def dimension_values(staging: DataFrame, dim: Dimension) -> DataFrame:
 
 def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0) -> DataFrame:
     """One member per distinct natural key, numbered offset+1.. in natural-key order."""
-    numbered = number_rows(dimension_values(staging, dim), _natural_order(dim), dim.key)
+    numbered = number_rows(_computed(dimension_values(staging, dim)), dim.columns, dim.key)
     if offset:
         numbered = numbered.withColumn(dim.key, F.col(dim.key) + F.lit(offset))
     return numbered.select(dim.key, *dim.columns)
@@ -104,8 +106,7 @@ def _numbered_dimensions(members: DataFrame, after: Mapping[int, int]) -> dict[s
 
     Only one start number per dimension reaches the driver.
     """
-    order = [F.col("_dim"), *[F.asc_nulls_last(k) for k in _MEMBER_KEYS]]
-    numbered = number_rows(members, order, "_global")
+    numbered = number_rows(_computed(members), ["_dim", *_MEMBER_KEYS], "_global")
     starts = {r["_dim"]: r["_start"] for r in numbered.groupBy("_dim").agg(F.min("_global").alias("_start")).collect()}
     out = {}
     for i, d in enumerate(DIMENSIONS):
@@ -158,8 +159,12 @@ def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame], offset: int = 0) -> DataFrame:
-    """Admissions numbered offset+1.. in line order, with the fifteen star columns."""
-    numbered = number_rows(fact_rows(lines, dims), ["source_row_id"], "admission_id")
+    """Admissions numbered offset+1.. in line order, with the fifteen star columns.
+
+    ``dims`` hold a member for every line with all natural keys, so these lines tell the numbers.
+    """
+    kept = lines.where(all_keys_present())
+    numbered = number_rows(fact_rows(lines, dims), ["source_row_id"], "admission_id", keys=kept)
     if offset:
         numbered = numbered.withColumn("admission_id", F.col("admission_id") + F.lit(offset))
     return numbered.select(*STAR_FACT_COLUMNS)
@@ -354,7 +359,7 @@ def load_plain_files(spark: SparkSession, path: str, root: str, **csv_options: s
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_place"),
     )
-    numbered = number_rows(placed, ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
+    numbered = number_rows(_computed(placed), ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
     release = publish.new_release_id()
     written = publish.write_segment(numbered, root, release, "staging")
     return publish.commit(spark, root, publish.Release(root, release, {"staging": [written]}))
@@ -427,7 +432,7 @@ dim_medications_build_job = _dimension_build(DIMENSIONS[5])
 def fact_admissions_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the dimensions and publish the fact for the extract in ``source_dir``; returns the fact."""
     staging = typed_staging(read_records(spark, source_dir))
-    dims = {d.table: build_dimension(staging, d) for d in DIMENSIONS}
+    dims = build_dimensions(staging)
     root = location_for(spark, "fact_admissions", source_dir)
     release = publish.new_release_id()
     path = publish.write_segment(build_fact(staging, dims), root, release, "fact_admissions")

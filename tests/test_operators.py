@@ -28,6 +28,19 @@ def test_numbering_is_dense_ordered_and_repeatable(spark):
     assert [first[v] for v in sorted(values)] == list(range(1, 5001))
 
 
+def test_numbering_by_several_columns_with_nulls_last(spark):
+    rows = [(a, b, i) for i, (a, b) in enumerate([(None, None), ("b", None), ("b", 2), ("a", 7), (None, 1), ("é", 1), ("a", -1)])]
+    df = spark.createDataFrame(rows, "a string, b int, i int")
+    numbered = number_rows(df, ["a", "b"], "k", partitions=4, keys=df.select("b", "a")).collect()
+    assert [r["i"] for r in sorted(numbered, key=lambda r: r["k"])] == [6, 3, 2, 1, 5, 4, 0]
+
+
+def test_numbering_moves_rows_once_and_leaves_other_columns_out_of_its_counts(spark):
+    df = spark.range(3000).selectExpr("id", "id * 2 AS other")
+    plan = number_rows(df, ["id"], "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "v long")
     assert number_rows(df, ["v"], "k").collect() == []
