@@ -60,7 +60,7 @@ class SuffixArray:
             # Groups that agree so far are numbered by their first place; only those of several go on.
             begins = np.concatenate([[True], keys[1:] != keys[:-1]])
             heads = np.flatnonzero(begins)
-            members = np.diff([*heads, len(keys)])
+            members = np.diff(heads, append=len(keys))
             rank[sorted_items] = np.repeat(places[heads], members) + 1
             places = places[np.repeat(members > 1, members)]
             if not len(places):
@@ -109,7 +109,7 @@ class SuffixArray:
         heads = np.flatnonzero(self.common < self.length)
         total = np.add.reduceat(weight[self.order], heads)
         out = np.empty(len(self.order), np.int64)
-        out[self.order] = np.repeat(total, np.diff([*heads, len(self.order)]))
+        out[self.order] = np.repeat(total, np.diff(heads, append=len(self.order)))
         return out, self.order[heads[total > 0]]
 
     def strings(self, places: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.storage import stored
 
-BLOCK_BYTES, BUCKET_BYTES, SHARD_BYTES = 8 << 20, 32 << 20, 4 << 20
+BLOCK_BYTES, BUCKET_BYTES, SHARD_BYTES = 8 << 20, 32 << 20, 1 << 20
 # Documents are read in slices of about so many bytes.
 SLICE_BYTES = 1 << 20
 # Blocks with one anchor beyond which its windows are compared one by one.
@@ -131,9 +131,9 @@ def slices(texts: pa.Array, scheme: Scheme) -> Iterator[Slice]:
         begins = np.ones(len(keys), bool)
         begins[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
         runs = np.flatnonzero(begins)
-        within = np.arange(len(keys)) - np.repeat(runs, np.diff([*runs, len(keys)]))
+        within = np.arange(len(keys)) - np.repeat(runs, np.diff(runs, append=len(keys)))
         runs = np.flatnonzero(within % LONGEST == 0)
-        windows = np.diff([*runs, len(keys)])
+        windows = np.diff(runs, append=len(keys))
         yield Slice(row, grams, units, codes, offsets, places[runs], windows, key_of(keys[runs]), owner[runs])
         row = end
 
