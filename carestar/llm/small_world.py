@@ -2,9 +2,9 @@
 
 Each shard of the vectors gets a graph of several layers, each a sample of the one below. A search
 descends through them and follows links towards the query, holding a beam of the best vectors seen.
-All vectors search the graphs of all shards. A few searches of each task that have something to find
-are audited against a full comparison, and the beam widens until they find it. If the widest beam misses
-too much, the task compares its vectors fully.
+All vectors search the graphs of all shards. Each graph is audited with a few searches that have something to
+find, vectors moved just as far from stored ones as a link may reach, and the beam widens until they find what a
+full comparison does. If the widest beam misses too much, the task compares its vectors fully.
 """
 
 from __future__ import annotations
@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.linking import connected_components, spanning_links
-from carestar.llm.storage import checkpointed
+from carestar.llm.storage import checkpointed, stored
 from carestar.llm.vectors import matrix, part_of, parts_for, search_shards, usable
 
 MIN_COSINE = 0.9
 # Links per vector, beam while building and at first when searching.
-LINKS, BUILD_BEAM, BEAM = 16, 32, 24
+LINKS, BUILD_BEAM, BEAM = 24, 32, 24
 # With a wider beam, searching a shard takes longer than comparing all of it.
 WIDEST_BEAM = 96
-# Searches of each task that are audited at least, and the share of its near vectors that one has to find on average.
-AUDITED, RECALL = 64, 0.99
-SHARD_ROWS, QUERY_ROWS = 65536, 65536
+# Audited searches of each graph, and the share of its near vectors that one has to find on average.
+AUDITED, RECALL = 256, 0.99
+SHARD_ROWS, QUERY_ROWS = 65536, 8192
+# Rows that enter a graph at once at most: they are all compared with each other.
+INSERTED = 1024
 # Searches that run side by side.
 TOGETHER = 512
 # Vectors that are compared with a whole shard at once.
@@ -54,13 +56,36 @@ class SmallWorld:
         for size in sizes:
             self._add_layer(size)
 
+    def links_of_rows(self) -> pa.ListArray:
+        """Each vector's links on all its layers, the lowest first; rows are numbered as in ``rows``."""
+        held = sum((np.arange(len(self.rows)) < len(layer)).astype(np.int64) for layer in self.layers)
+        begins = np.cumsum(held) - held
+        links = np.zeros((int(held.sum()), LINKS), np.int32)
+        for height, layer in enumerate(reversed(self.layers)):
+            links[begins[: len(layer)] + height] = layer
+        in_order = pa.ListArray.from_arrays(pa.array(np.append(begins, held.sum()) * LINKS, pa.int32()), pa.array(links.ravel()))
+        return in_order.take(pa.array(np.argsort(self.rows)))
+
+    @classmethod
+    def restored(cls, vectors: np.ndarray, places: np.ndarray, links: pa.ListArray) -> SmallWorld:
+        """The graph over these vectors that ``links_of_rows`` describes; ``places`` are theirs in ``rows``."""
+        graph = cls.__new__(cls)
+        graph.rows = np.argsort(places)
+        graph.exact, graph.vectors = vectors, vectors[graph.rows].astype(np.float32)
+        links = links.take(pa.array(graph.rows))
+        held = np.diff(links.offsets.to_numpy()) // LINKS
+        begins, flat = np.cumsum(held) - held, links.flatten().to_numpy().reshape(-1, LINKS)
+        sizes = [int((held > height).sum()) for height in range(held.max(initial=0))]
+        graph.layers = [flat[begins[:size] + height] for height, size in reversed(list(enumerate(sizes)))]
+        return graph
+
     def _add_layer(self, size: int) -> None:
         """Insert the first ``size`` rows into a new lowest layer, in batches that grow with it."""
         links = np.full((size, LINKS), ABSENT, np.int32)
         entries = self._descend(self.vectors[:size])
         start = 0
         while start < size:
-            end = min(size, max(start + 32, start + start // 4))
+            end = min(size, start + max(32, min(start // 4, INSERTED)))
             new = np.arange(start, end)
             # Rows of a batch meet each other directly, and earlier ones by searching.
             near = self.vectors[new] @ self.vectors[new].T
@@ -192,26 +217,27 @@ class SmallWorld:
             yield asked[at], rows, True
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, ids: np.ndarray, others: np.ndarray) -> int:
-    """A beam with which a sample of the queries finds what a full comparison finds.
+def moved(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors in random directions from the given ones, each at this cosine from its own."""
+    aside = np.random.default_rng(7).standard_normal(vectors.shape)
+    aside -= np.einsum("ij,ij->i", aside, vectors)[:, None] * vectors
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    # With a single dimension there is nowhere to go.
+    aside = np.divide(aside, length, out=np.zeros_like(aside), where=length > 1e-9)
+    out = cosine * vectors + np.sqrt(1 - cosine**2) * aside
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
 
-    ``ids`` are those of the queries and ``others`` those of the graph's rows; finding oneself doesn't
-    count. The sample grows until it has enough queries with something to find, or all of them.
-    """
-    order = np.random.default_rng(7).permutation(len(queries))
-    sample, near = order[:0], order[:0]
-    for start in range(0, len(order), COMPARED):
-        drawn = order[start : start + COMPARED]
-        at, rows = np.nonzero(queries[drawn] @ graph.exact.T >= least)
-        there = np.bincount(at[ids[drawn[at]] != others[rows]], minlength=len(drawn))
-        sample, near = np.concatenate([sample, drawn[there > 0]]), np.concatenate([near, there[there > 0]])
-        if len(sample) >= AUDITED:
-            break
+
+def audited_beam(graph: SmallWorld, least: float) -> int:
+    """A beam with which searches for vectors near the limit find what a full comparison finds."""
+    drawn = np.random.default_rng(7).permutation(len(graph.exact))[:AUDITED]
+    queries = moved(graph.exact[drawn], least + (1 - least) / 50)
+    near = np.concatenate([(queries[i : i + COMPARED] @ graph.exact.T >= least).sum(axis=1) for i in range(0, len(queries), COMPARED)])
     beam = BEAM
     while beam <= WIDEST_BEAM:
-        found, walked = np.zeros(len(sample)), np.ones(len(sample), bool)
-        for a, b, compared in graph.within(queries[sample], least, beam):
-            found += np.bincount(a[ids[sample[a]] != others[b]], minlength=len(sample))
+        found, walked = np.zeros(len(queries)), near > 0
+        for a, _, compared in graph.within(queries, least, beam):
+            found += np.bincount(a, minlength=len(queries))
             if compared:
                 walked[a] = False
         # Each search counts alike, however much it finds, and only those that rely on the graph.
@@ -221,8 +247,22 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, ids: np.n
     return beam
 
 
+def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
+    rows = matrix(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def with_graph(shard: pa.Table, least: float) -> pa.Table:
+    """The rows of a shard with their places and links in its graph, and the beam to search it with."""
+    graph = SmallWorld(unit_vectors(shard["vector"]))
+    columns = {"place": np.argsort(graph.rows), "links": graph.links_of_rows(), "beam": np.full(len(shard), audited_beam(graph, least))}
+    for name, column in columns.items():
+        shard = shard.append_column(name, pa.array(column))
+    return shard
+
+
 def shard_links(shard: pa.Table, block: pa.Table, least: float) -> pa.Table:
-    """What a block of vectors finds in a shard: links that connect the groups, and what counts as linked.
+    """What a block of vectors finds in a shard with its graph: links that connect the groups, and what counts as linked.
 
     A row without ``links`` connects two items. One with them says how many rows of the shard ``home`` the
     item ``a`` is linked to: those equal to ``b``, or without ``b`` all that there are. What the graph finds is
@@ -234,9 +274,8 @@ def shard_links(shard: pa.Table, block: pa.Table, least: float) -> pa.Table:
     pairs = [(left, right, np.zeros(0, np.int32), np.zeros(0, np.int64))]
     if len(shard) and len(ids):
         copies, homes = ([t[c].to_numpy() for t in (block, shard)] for c in ("copies", "home"))
-        stored, asked = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (matrix(shard["vector"]), matrix(block["vector"])))
-        graph = SmallWorld(stored)
-        for a, b, compared in graph.within(asked, least, audited_beam(graph, asked, least, ids, others)):
+        graph = SmallWorld.restored(unit_vectors(shard["vector"]), shard["place"].to_numpy(), shard["links"].combine_chunks())
+        for a, b, compared in graph.within(unit_vectors(block["vector"]), least, shard["beam"][0].as_py()):
             a, b = a[ids[a] != others[b]], b[ids[a] != others[b]]
             if compared:
                 counted += np.bincount(a, weights=copies[1][b], minlength=len(ids)).astype(np.int64)
@@ -277,9 +316,11 @@ def near_duplicate_vectors(
     distinct = rows.where(usable("vector") & F.col("id").isNotNull()).groupBy("vector")
     distinct = checkpointed(distinct.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
     items = distinct.withColumn("home", part_of("shard", parts_for(distinct, SHARD_ROWS)))
+    graph = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in items.schema) + ", place long, links array<int>, beam long"
+    graphs = stored(items.groupBy("home").applyInArrow(lambda shard: with_graph(shard, min_cosine), graph))
 
     search = partial(shard_links, least=min_cosine)
-    found = checkpointed(search_shards(items, items, search, "a long, b long, home int, links long", SHARD_ROWS, QUERY_ROWS))
+    found = checkpointed(search_shards(graphs, items, search, "a long, b long, home int, links long", SHARD_ROWS, QUERY_ROWS))
     links = link_counts(found)
     groups = connected_components(found.where("links IS NULL").select("a", "b"))
     classes = (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from carestar.llm.neighbours import nearest_neighbours
-from carestar.llm.small_world import SmallWorld, link_counts, near_duplicate_vectors, shard_links
+from carestar.llm.small_world import SmallWorld, audited_beam, link_counts, near_duplicate_vectors, shard_links, with_graph
 
 ODD = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] + [1.0] * 15), (9004, [float("inf")] * 16)]
 
@@ -65,12 +67,26 @@ def test_single_partners_in_another_shard_are_found(crowd):
     centre = rng.standard_normal(256)
     stored, asked = (np.vstack([v, centre + 0.05 * rng.standard_normal((crowd, 256))]) for v in (stored, asked))
     table = lambda first, v: pa.table({"item": np.arange(first, first + len(v)), "vector": list(v), "copies": np.ones(len(v), np.int64), "home": np.full(len(v), first, np.int32)})
-    found = shard_links(table(0, stored), table(10000, asked), 0.9)
+    found = shard_links(with_graph(table(0, stored), 0.9), table(10000, asked), 0.9)
     unit = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in (asked[:2000], stored)]
     paired = 10000 + np.flatnonzero((unit[0] @ unit[1].T >= 0.9).any(axis=1))
     assert len(paired) > 1500 and np.isin(paired, found["a"].to_numpy()).mean() >= 0.97
 
 
+def test_a_full_shard_fits_into_a_task():
+    vectors = np.random.default_rng(3).standard_normal((12_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    graph = SmallWorld(vectors)
+    audited_beam(graph, 0.9)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # What doesn't grow with the shard, and what a row takes.
+    assert used < 150e6 + 12_000 * 1500
+    back = SmallWorld.restored(vectors, np.argsort(graph.rows), graph.links_of_rows())
+    assert (back.rows == graph.rows).all() and all((a == b).all() for a, b in zip(back.layers, graph.layers, strict=True))
+
+
 def test_links_count_at_both_ends(spark, monkeypatch):
     # Of three equal directions each search finds only the next one, and the last finds nothing.
     def one_way(self, queries, least, beam):
@@ -79,7 +95,7 @@ def test_links_count_at_both_ends(spark, monkeypatch):
     monkeypatch.setattr(SmallWorld, "within", one_way)
     vectors = [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0]]
     table = pa.table({"item": [1, 2, 3], "vector": vectors, "copies": [1, 1, 5], "home": pa.array([0, 0, 0], pa.int32())})
-    found = spark.createDataFrame(shard_links(table, table, 0.9).to_pylist(), "a long, b long, home int, links long")
+    found = spark.createDataFrame(shard_links(with_graph(table, 0.9), table, 0.9).to_pylist(), "a long, b long, home int, links long")
     assert {r.counted: r.links for r in link_counts(found.union(found)).collect()} == {1: 1, 2: 6, 3: 1}
     # A full comparison with a shard stands for all links into it, and only into that one.
     compared = spark.createDataFrame([(2, None, 0, 7), (2, 9, 1, 1)], found.schema)
