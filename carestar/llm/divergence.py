@@ -21,11 +21,11 @@ from carestar.llm.storage import stored
 
 MIN_DOCUMENTS = 10
 # Bytes of the first prefixes.
-FIRST_WIDTH = 4
-# Runs of ASCII letters and of bytes outside ASCII, which are whole characters.
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+FIRST_WIDTH = 8
+# Letters of ASCII, and bytes outside it. Runs of them are terms, which begin and end with whole characters.
+LETTERS = rb"[A-Za-z\x80-\xff]"
 # Counts are passed on after so many bytes of text, which bounds what a task holds.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 32 << 20
 # Bits of the filter that tasks get of the prefixes or terms still in use, whatever their number.
 FILTER_BITS = 1 << 26
 # Cells of the table of terms by sources that one task compares, and the sources it compares with the others.
@@ -53,14 +53,15 @@ class PrefixFilter:
 
 
 def _counted(
-    docs: DataFrame, group: list[str], keys: Callable[[list[bytes]], object], keep: Callable[[str, bytes], bool]
+    docs: DataFrame, group: list[str], keys: Callable[[list[bytes]], object], keep: Callable[[str, bytes], bool], beyond: int = 0
 ) -> DataFrame:
-    """What ``keys`` makes of the terms of each document, counted per ``group`` where ``keep`` lets it pass.
+    """What ``keys`` makes of each document's terms of over ``beyond`` bytes, counted per ``group`` where ``keep`` lets it pass.
 
     Returns partial counts: the columns of ``group``, ``term`` and ``count``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_in = re.compile(LETTERS + b"{%d,}" % (beyond + 1)).findall
         counts: dict[tuple, Counter] = defaultdict(Counter)
 
         def passed_on() -> Iterator[pa.RecordBatch]:
@@ -76,7 +77,7 @@ def _counted(
             *groups, texts = batch.columns
             for *of, text in zip(*[g.to_pylist() for g in groups], texts):
                 text = text.as_py()
-                counts[tuple(of)].update(keys(TERM.findall(text.lower())))
+                counts[tuple(of)].update(keys(terms_in(text.lower())))
                 size += len(text)
                 if size >= COUNTED_BYTES:
                     yield from passed_on()
@@ -93,14 +94,14 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     width, before, live = FIRST_WIDTH, 0, None
     while live is None or live.parts:
 
-        def prefixes(terms: list[bytes], width=width, before=before) -> set[bytes]:
+        def prefixes(terms: list[bytes], width=width) -> set[bytes]:
             # A complete term ends in a zero byte, which no term holds.
-            return {t[:width] if len(t) > width else t + b"\0" for t in set(terms) if len(t) > before}
+            return {t[:width] if len(t) > width else t + b"\0" for t in set(terms)}
 
         def extends(lang: str, prefix: bytes, live=live, before=before) -> bool:
             return live is None or live.may_hold(lang, prefix[:before])
 
-        counts = _counted(docs, ["lang"], prefixes, extends).groupBy("lang", "term").agg(F.sum("count").alias("documents"))
+        counts = _counted(docs, ["lang"], prefixes, extends, before).groupBy("lang", "term").agg(F.sum("count").alias("documents"))
         kept = stored(counts.where(F.col("documents") >= min_documents).select("lang", "term"))
         ended = F.substring("term", -1, 1) == F.lit(b"\0")
         complete.append(kept.where(ended).select("lang", F.expr("substring(term, 1, length(term) - 1)").alias("term")))
@@ -156,8 +157,8 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     filled = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     kept = frequent_terms(filled, min_documents)
     known = PrefixFilter(kept)
-    counts = _counted(filled, ["lang", "source"], list, known.may_hold).join(kept, ["lang", "term"], "left_semi")
-    cells = stored(counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count")))
+    counts = _counted(filled, ["lang", "source"], list, known.may_hold).groupBy("lang", "source", "term")
+    cells = stored(counts.agg(F.sum("count").alias("count")).join(kept, ["lang", "term"], "left_semi"))
 
     totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     lang = Window.partitionBy("lang")
