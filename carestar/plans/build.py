@@ -257,11 +257,8 @@ def validate_star(star: Star, staging: DataFrame, before: Star | None = None, no
     return {"row_counts": counts, "max_keys": maxima, "over_long_text": over_long}
 
 
-def build_star(spark: SparkSession, staging: DataFrame, root: str, after: int | None = None) -> publish.Release:
-    """Full refresh: publish staging, six dimensions and the fact under ``root`` as one release.
-
-    ``after`` is as for ``publish.commit``.
-    """
+def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Release:
+    """Full refresh: publish staging, six dimensions and the fact under ``root`` as one release."""
     release = publish.new_release_id()
     tables: dict[str, list[str]] = {}
     staged_path = publish.write_segment(staging.select("source_row_id", *STAGING_COLUMNS), root, release, "staging")
@@ -273,7 +270,7 @@ def build_star(spark: SparkSession, staging: DataFrame, root: str, after: int |
     tables["fact_admissions"] = [publish.write_segment(build_fact(staged, dims), root, release, "fact_admissions")]
     candidate = publish.Release(root, release, tables)
     candidate.notes = validate_star(star_from_release(spark, candidate), staged)
-    return publish.commit(spark, root, candidate, after)
+    return publish.commit(spark, root, candidate)
 
 
 def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Release:
@@ -283,19 +280,11 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
     success adds nothing twice. New natural-key values of all six dimensions are found by one
     anti-join against the stored members and numbered in one pass after each dimension's largest
     key; known values reuse their key; admissions are numbered after the largest admission_id.
-    Everything is written as new segments, checked and published in one commit. If another run
-    publishes meanwhile, the append starts anew from that run's release.
+    Everything is written as new segments, checked and published together.
     """
-    while True:
-        try:
-            return _append_to(spark, root, batch, publish.current(spark, root))
-        except publish.OutdatedRelease:
-            continue
-
-
-def _append_to(spark: SparkSession, root: str, batch: DataFrame, base: publish.Release | None) -> publish.Release:
+    base = publish.current(spark, root)
     if base is None:
-        return build_star(spark, batch, root, after=0)
+        return build_star(spark, batch, root)
     star = star_from_release(spark, base)
     staged_before = publish.read_published(spark, root, "staging", base)
     lines = batch.select("source_row_id", *STAGING_COLUMNS).join(
@@ -306,8 +295,6 @@ def _append_to(spark: SparkSession, root: str, batch: DataFrame, base: publish.R
     release = publish.new_release_id()
     new_path = publish.write_segment(lines, root, release, "staging")
     new_lines = spark.read.parquet(new_path)
-    tables = {t: list(paths) for t, paths in base.tables.items()}
-    tables["staging"].append(new_path)
     maxima = {table: key or 0 for table, key in base.notes["max_keys"].items()}
     members = _staging_members(new_lines)
     stored = _stored_members(star).select(*[F.col(c).alias(f"_s{c}") for c in ["_dim", *_MEMBER_KEYS]])
@@ -317,14 +304,13 @@ def _append_to(spark: SparkSession, root: str, batch: DataFrame, base: publish.R
     written = publish.write_segments(_numbered_dimensions(fresh, after), root, release)
     dims: dict[str, DataFrame] = {}
     for table, path in written.items():
-        tables[table].append(path)
-        dims[table] = spark.read.parquet(*tables[table])
+        dims[table] = spark.read.parquet(*base.tables[table], path)
     fact = build_fact(new_lines, dims, offset=maxima.get("fact_admissions", 0))
     written["fact_admissions"] = publish.write_segment(fact, root, release, "fact_admissions")
-    tables["fact_admissions"].append(written["fact_admissions"])
     added = Star(**{table: spark.read.parquet(path) for table, path in written.items()})
     notes = validate_star(added, new_lines, star, base.notes)
-    return publish.commit(spark, root, publish.Release(root, release, tables, notes), after=base.number)
+    tables = {table: [path] for table, path in {"staging": new_path, **written}.items()}
+    return publish.commit(spark, root, publish.Release(root, release, tables, notes), adds=True)
 
 
 def clean_staging(records: DataFrame) -> DataFrame:

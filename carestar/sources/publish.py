@@ -1,19 +1,16 @@
-"""All-or-nothing publishing of groups of Parquet tables under one folder.
+"""Publishing groups of Parquet tables together.
 
 Layout under ``root``::
 
     data/<release>/<table>/      Parquet written by one run
-    commits/<number>.json        one record per release, written last, naming every table's segments
+    finished/                    a small table with a row for each finished run, written last
 
-A run writes its tables into a fresh ``data/<release>`` folder, checks them, and only then puts its
-commit record in place by renaming it to the number after the last one. So a reader
-(``read_published``) always sees the tables of one finished run; a run that stops part way leaves
-only a data folder that no reader ever opens. Each table is a list of segment folders, so an append
-publishes the old segments plus its new ones without rewriting.
+A run writes its tables into a fresh ``data/<release>`` folder, checks them, and only then adds its row to
+``finished``. Readers open what that table names, so they always see the tables of finished runs, all of one
+run together. A run that stops part way leaves only a folder that no reader opens. A run either replaces
+what is there or adds to it, as an append does, without rewriting anything.
 
-Releases are ordered by number, not by clocks. Only one writer can take a number: a run that builds on
-a release says so, and fails with ``OutdatedRelease`` if another one followed it meanwhile. Records are
-never removed, as their numbers have to follow each other without gaps.
+One job at a time may write to a ``root``; any number may read.
 """
 
 from __future__ import annotations
@@ -23,21 +20,17 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Local disks replace a file on renaming, so writers of one process take turns.
-_TURN = Lock()
-
-
-class OutdatedRelease(RuntimeError):
-    """Another release followed the one that this run was based on; nothing was published."""
+FINISHED_SCHEMA = "number long, release string, adds boolean, tables map<string, array<string>>, notes string"
 
 
 @dataclass
 class Release:
-    """Tables of one published run: table name to segment folders."""
+    """Tables of one published run: table name to the folders that hold its rows."""
 
     root: str
     release: str
@@ -76,65 +69,37 @@ def write_segments(tables: dict[str, DataFrame], root: str, release: str) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def _storage(spark: SparkSession, root: str):
-    """The file system that holds ``root``, and what makes its paths."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    return path(root).getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _record_path(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/commits/{number:012d}.json"
-
-
-def _last_number(spark: SparkSession, root: str) -> int:
-    """The number of the newest record, 0 without any: found by halving, without listing them all."""
-    files, path = _storage(spark, root)
-    low, high = 0, 1
-    while files.exists(path(_record_path(root, high))):
-        low, high = high, 2 * high
-    while high - low > 1:
-        middle = (low + high) // 2
-        if files.exists(path(_record_path(root, middle))):
-            low = middle
-        else:
-            high = middle
-    return low
-
-
-def commit(spark: SparkSession, root: str, release: Release, after: int | None = None) -> Release:
-    """Make ``release`` the current state of ``root``.
-
-    With ``after``, the number of the release that this one builds on (0: none), it has to follow that
-    one directly. Without, it replaces whatever is current.
-    """
-    files, path = _storage(spark, root)
-    draft = path(f"{root.rstrip('/')}/commits/_{release.release}-{uuid.uuid4().hex}")
-    record = {"release": release.release, "tables": release.tables, "notes": release.notes}
-    out = files.create(draft, False)
-    out.write(json.dumps(record, sort_keys=True, default=str).encode())
-    out.close()
-    number = 1 + (_last_number(spark, root) if after is None else after)
-    while True:
-        target = path(_record_path(root, number))
-        with _TURN:
-            if not files.exists(target) and files.rename(draft, target):
-                release.number = number
-                return release
-        if not files.exists(target):
-            raise OSError(f"could not write {target}")
-        if after is not None:
-            files.delete(draft, False)
-            raise OutdatedRelease(f"release {after} under {root} is no longer current")
-        number += 1
+def commit(spark: SparkSession, root: str, release: Release, adds: bool = False) -> Release:
+    """Make ``release`` the current state of ``root``, or with ``adds`` a part of it. Returns the whole state."""
+    base = current(spark, root)
+    release.number = base.number + 1 if base else 1
+    row = (release.number, release.release, adds, release.tables, json.dumps(release.notes, sort_keys=True, default=str))
+    spark.createDataFrame([row], FINISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/finished")
+    return _joined(base, release) if adds else release
+
+
+def _joined(base: Release | None, added: Release) -> Release:
+    """What readers see once ``added`` joins ``base``; the notes are the later ones."""
+    tables = {t: list(paths) for t, paths in base.tables.items()} if base else {}
+    for table, paths in added.tables.items():
+        tables[table] = [*tables.get(table, []), *paths]
+    return Release(added.root, added.release, tables, added.notes, added.number)
 
 
 def current(spark: SparkSession, root: str) -> Release | None:
-    """The last committed release under ``root``, or None when nothing was ever published."""
-    number = _last_number(spark, root)
-    if not number:
+    """What the finished runs under ``root`` have published, or None when there is none."""
+    try:
+        finished = spark.read.schema(FINISHED_SCHEMA).json(f"{root.rstrip('/')}/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    record = json.loads(spark.read.text(_record_path(root, number), wholetext=True).first()[0])
-    return Release(root, record["release"], record["tables"], record["notes"], number)
+    last_whole = finished.where("NOT adds").agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    state = None
+    for row in finished.where(F.col("number") >= last_whole).orderBy("number").collect():
+        release = Release(root, row["release"], row["tables"], json.loads(row["notes"]), row["number"])
+        state = _joined(state, release) if row["adds"] else release
+    return state
 
 
 def read_published(spark: SparkSession, root: str, table: str, release: Release | None = None) -> DataFrame:
@@ -145,12 +110,11 @@ def read_published(spark: SparkSession, root: str, table: str, release: Release
     return spark.read.parquet(*rel.paths(table))
 
 
-def publish_batch(spark: SparkSession, root: str, batch: int, table: str, rows: DataFrame, base: Release | None, append: bool) -> None:
-    """Publish one micro-batch of a stream: new rows of ``table``, or with ``append`` false all of them."""
+def publish_batch(spark: SparkSession, root: str, batch: int, table: str, rows: DataFrame, adds: bool) -> None:
+    """Publish one micro-batch of a stream: new rows of ``table``, or without ``adds`` all of them."""
     release = new_release_id()
-    earlier = base.paths(table) if base and append else []
-    tables = {table: [*earlier, write_segment(rows, root, release, table)]}
-    commit(spark, root, Release(root, release, tables, {"batch": batch}), after=base.number if base else 0)
+    tables = {table: [write_segment(rows, root, release, table)]}
+    commit(spark, root, Release(root, release, tables, {"batch": batch}), adds)
 
 
 def has_batch(base: Release | None, batch: int) -> bool:

@@ -116,17 +116,15 @@ def test_append_equals_full_build_and_is_idempotent(spark, scratch, records):
         assert star.dimension(d).count() == build.star_from_release(spark, full).dimension(d).count()
 
 
-def test_two_appends_from_one_release_both_stay(spark, scratch, records):
-    root = f"{scratch}/two-writers"
+def test_appends_add_up_and_a_stopped_one_stays_unseen(spark, scratch, records):
+    root = f"{scratch}/three-parts"
     part = F.col("source_row_id") % 3
     base = build.build_star(spark, typed_staging(records.where(part == 0)), root)
-    first = build._append_to(spark, root, typed_staging(records.where(part == 1)), base)
-    second = typed_staging(records.where(part == 2))
-    with pytest.raises(publish.OutdatedRelease):
-        build._append_to(spark, root, second, base)
-    assert publish.current(spark, root).release == first.release
-    last = build.append_batch(spark, root, second)
+    first = build.append_batch(spark, root, typed_staging(records.where(part == 1)))
+    publish.write_segment(typed_staging(records), root, publish.new_release_id(), "staging")
+    last = build.append_batch(spark, root, typed_staging(records.where(part == 2)))
     assert (base.number, first.number, last.number) == (1, 2, 3)
+    assert publish.current(spark, root) == last
     star = build.star_from_release(spark, last)
     assert publish.read_published(spark, root, "staging").count() == records.count()
     assert star.fact.count() == last.notes["row_counts"]["fact_admissions"]
