@@ -120,3 +120,12 @@ def publish_batch(spark: SparkSession, root: str, batch: int, table: str, rows:
 def has_batch(base: Release | None, batch: int) -> bool:
     """Whether a micro-batch is already published, as when it is replayed after a restart."""
     return base is not None and base.notes["batch"] >= batch
+
+
+def publish_tables(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], notes: dict | None = None, kept: dict[str, list[str]] | None = None
+) -> Release:
+    """Write ``tables`` and publish them together, in place of what is there; ``kept`` names folders that go on as they are."""
+    release = new_release_id()
+    paths = {name: [path] for name, path in write_segments(tables, root, release).items()}
+    return commit(spark, root, Release(root, release, {**(kept or {}), **paths}, notes or {}))
