@@ -339,12 +339,7 @@ def load_plain_files(spark: SparkSession, path: str, root: str, **csv_options: s
     Columns are matched by name. ``line_number`` counts the lines from 1 in the order of the files' names.
     """
     lines = read_plain(spark, path, T.StructType(list(STAGING_FIELDS)), **csv_options)
-    placed = lines.select(
-        *STAGING_COLUMNS,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_place"),
-    )
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
     numbered = number_rows(_computed(placed), ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
     release = publish.new_release_id()
     written = publish.write_segment(numbered, root, release, "staging")

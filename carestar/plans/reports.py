@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from carestar.plans import clinical, demographics, finance, hospitals, quality, staging, visits
+from carestar.plans import clinical, demographics, finance, forecast, hospitals, identity, master, quality, staging, stays, visits
 from carestar.plans.build import build_star, star_from_release
 from carestar.session import location_for
 from carestar.sources import publish
@@ -23,6 +24,9 @@ STAGING_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "fact_row_count": staging.fact_row_count,
     "load_reconciliation": staging.load_reconciliation,
     "implausible_values": staging.implausible_values,
+    "late_arrivals": staging.late_arrivals,
+    "staging_duplicate_rows": staging.staging_duplicate_rows,
+    "stay_curve_by_condition": stays.stay_curve_by_condition,
 }
 
 # Checks and analyses over the built star.
@@ -69,6 +73,16 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "doctor_continuity": visits.doctor_continuity,
     "return_conditions": visits.return_conditions,
     "care_episodes": visits.care_episodes,
+    "patient_name_variants": quality.patient_name_variants,
+    "patient_identity_clusters": lambda star: identity.patient_identity_clusters(star.patients),
+    "dashboard_totals": master.dashboard_totals,
+    "approx_summary_stats": quality.approx_summary_stats,
+    "approx_billing_quantiles": finance.approx_billing_quantiles,
+    "approx_distinct_patients_by_hospital": hospitals.approx_distinct_patients_by_hospital,
+    "admission_forecast": lambda star: forecast.admission_forecast(star.fact),
+    "patient_insurer_periods": stays.insurer_periods,
+    "hospital_peak_beds": lambda star: stays.peak_beds(stays.beds_in_use(star.fact), star.hospitals),
+    "column_rule_check": lambda star: reduce(DataFrame.unionByName, quality.star_column_rules(star)),
 }
 
 _SUITE_SCHEMA = T.StructType(

@@ -56,6 +56,8 @@ def test_plain_files_match_columns_by_name_and_number_lines(spark, scratch):
     line = dict.fromkeys(names, "")
     os.mkdir(f"{scratch}/plain")
     for file, patients in (("a", ["Zoe", '""', "\\N"]), ("b", ["Ann", "Ann"])):
+        # Each file has its columns in another order.
+        names.append(names.pop(0))
         with open(f"{scratch}/plain/{file}.csv", "w", encoding="utf-8") as fh:
             fh.write(",".join(names) + "\n")
             fh.writelines(",".join((line | {"name": p, "age": "7"})[n] for n in names) + "\n" for p in patients)
