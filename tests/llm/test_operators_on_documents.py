@@ -32,6 +32,20 @@ SECRETS = [
 ]
 
 
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Each source's words in the mix: by weights 1, 2, 3 in turn, and three times its size at most."""
+    weight = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full: dict[str | None, float] = {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        shared = sum(w for s, w in weight.items() if s not in full)
+        parts = {s: left * w / shared for s, w in weight.items() if s not in full}
+        over = {s: 3.0 * sizes[s] for s, part in parts.items() if part > 3 * sizes[s]}
+        if not over:
+            return full | parts
+        full |= over
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     assign = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
     found = [(*m.span(), 0) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
@@ -100,6 +114,7 @@ def test_mix_reaches_targets_and_repeats_documents(spark):
         assert r.taken <= 3 * r["size"]
     total = sum(by_size.values())
     assert sum(target.values()) == pytest.approx(total)
+    assert target == pytest.approx(plain_targets(by_size))
     for name, wanted in target.items():
         assert wanted <= 3 * by_size[name] + 1e-6
         assert abs(taken[name] - wanted) <= max(0.02 * wanted, 3 * 50), name
