@@ -34,12 +34,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Each row gets a key of its own, as ids may be missing or stand for several texts. A document without
     an id stays if none of its near copies has one.
     """
+    key = "row_key"
+    while key in [c.lower() for c in docs.columns]:
+        key += "_"
     # Written once, as keys given anew could differ.
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    groups = simhash_groups(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
-    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = simhash_groups(keyed, id_col=key).join(keyed.select(key, "doc_id"), key)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{key}")
+    return keyed.join(first, key, "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
