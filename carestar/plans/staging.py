@@ -6,7 +6,7 @@ outputs (previews, quarantines, duplicates) never pass whole tables through the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.measures import days_between
@@ -87,6 +87,31 @@ def category_values(records: DataFrame, columns: tuple[str, ...] = CATEGORY_COLU
     )
 
 
+def staging_drift(records: DataFrame, columns: tuple[str, ...] = CATEGORY_COLUMNS) -> DataFrame:
+    """How each month's received lines differ from the month before in their categorical columns.
+
+    ``shift`` is half the sum of the changes in the values' shares: 0 for equal shares, 1 without a common value.
+    The lines are counted by month and value first; all else works on those counts.
+    """
+    day = F.date_from_unix_date(F.expr("cast(floor(unix_micros(ingested_at) / 86400000000) as int)"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    counts = records.select(F.trunc(day, "month").alias("month"), pairs.alias("p")).groupBy("month", "p.column_name", "p.value").count()
+    of_column = Window.partitionBy("column_name").orderBy("month")
+    lines = F.sum("count").over(Window.partitionBy("column_name", "month"))
+    first = F.min("month").over(Window.partitionBy("column_name", "value"))
+    known = counts.select("*", lines.alias("lines"), F.dense_rank().over(of_column).alias("place"), first.alias("first"))
+    share = F.col("count") / F.col("lines")
+    changes = known.select("column_name", "place", "value", share.alias("share"))
+    changes = changes.union(known.select("column_name", F.col("place") + 1, "value", -share))
+    moved = changes.groupBy("column_name", "place", "value").agg(F.abs(F.sum("share")).alias("by"))
+    shifts = moved.groupBy("column_name", "place").agg((F.sum("by") / 2).alias("shift"))
+    new = F.count_if(F.col("value").isNotNull() & (F.col("month") == F.col("first")))
+    nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0))
+    months = known.groupBy("month", "column_name", "place", "lines").agg(nulls.alias("null_lines"), new.alias("new_values"))
+    shift = F.when(F.col("place") > 1, F.col("shift")).alias("shift")
+    return months.join(shifts, ["column_name", "place"]).select("month", "column_name", "lines", "null_lines", "new_values", shift)
+
+
 CATEGORY_VALUES_SQL = " UNION ".join(
     f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM admission_records" for c in CATEGORY_COLUMNS
 )
@@ -400,6 +425,7 @@ staging_row_count_job = on_records(staging_row_count)
 staging_preview_job = on_records(staging_preview)
 staging_completeness_job = on_records(staging_completeness)
 category_values_job = on_records(category_values)
+staging_drift_job = on_records(staging_drift)
 dimension_row_counts_job = on_records(dimension_row_counts)
 fact_row_count_job = on_records(fact_row_count)
 length_of_stay_job = on_records(length_of_stay)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.plans import adjusted, clustered, forecast, identity, privacy, ranges, stays
-from carestar.plans.staging import standardise
+from carestar.plans.staging import CATEGORY_COLUMNS, staging_drift, standardise
 from carestar.schema import FACT_SCHEMA, STAGING_COLUMNS
 from carestar.sources import publish
 from carestar.sources.tables import Star, read_records, read_star
@@ -204,3 +204,21 @@ def test_expected_results_add_up_within_every_factor(spark, star):
         assert r.chance == pytest.approx(1 / (1 + np.exp(-total)), abs=1e-9)
     report = adjusted.adjusted_outcomes(cells, chances, star.hospitals).toPandas()
     assert report.observed_normal.sum() == joined.normal.sum() and abs(report.expected_normal.sum() - joined.normal.sum()) < 1
+
+
+def test_drift_between_months_equals_a_plain_one(spark, data_root):
+    records = read_records(spark, f"{data_root}/odd")
+    lines = defaultdict(list)
+    for r in records.select(F.trunc("ingested_at", "month").alias("month"), *CATEGORY_COLUMNS).collect():
+        lines[r.month].append(r)
+    expected = {}
+    for c in CATEGORY_COLUMNS:
+        seen, before = {None}, None
+        for month in sorted(lines):
+            counts = Counter(r[c] for r in lines[month])
+            shares = {v: n / counts.total() for v, n in counts.items()}
+            shift = before and sum(abs(shares.get(v, 0) - before.get(v, 0)) for v in shares | before) / 2
+            expected[month, c] = (counts.total(), counts[None], len(counts.keys() - seen), shift)
+            seen, before = seen | counts.keys(), shares
+    found = {(r.month, r.column_name): tuple(r)[2:] for r in staging_drift(records).collect()}
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in found)
