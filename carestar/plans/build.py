@@ -273,6 +273,22 @@ def build_star(spark: SparkSession, staging: DataFrame, root: str) -> publish.Re
     return publish.commit(spark, root, candidate)
 
 
+def add_members(
+    spark: SparkSession, base: publish.Release, release: str, lines: DataFrame
+) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    """Write the members that ``lines`` need beyond those of ``base``, numbered after them.
+
+    Returns the new folder of each dimension, and each dimension with old and new members.
+    """
+    members = _staging_members(lines)
+    stored = _stored_members(star_from_release(spark, base)).select(*[F.col(c).alias(f"_s{c}") for c in ["_dim", *_MEMBER_KEYS]])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{c}")) for c in ["_dim", *_MEMBER_KEYS]])
+    fresh = members.join(stored, same, "left_anti")
+    after = {i: base.notes["max_keys"].get(d.table) or 0 for i, d in enumerate(DIMENSIONS)}
+    written = publish.write_segments(_numbered_dimensions(fresh, after), base.root, release)
+    return written, {table: spark.read.parquet(*base.tables[table], path) for table, path in written.items()}
+
+
 def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Release:
     """Append staging lines to the star published under ``root`` without renumbering anything.
 
@@ -295,17 +311,8 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
     release = publish.new_release_id()
     new_path = publish.write_segment(lines, root, release, "staging")
     new_lines = spark.read.parquet(new_path)
-    maxima = {table: key or 0 for table, key in base.notes["max_keys"].items()}
-    members = _staging_members(new_lines)
-    stored = _stored_members(star).select(*[F.col(c).alias(f"_s{c}") for c in ["_dim", *_MEMBER_KEYS]])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{c}")) for c in ["_dim", *_MEMBER_KEYS]])
-    fresh = members.join(stored, same, "left_anti")
-    after = {i: maxima.get(d.table, 0) for i, d in enumerate(DIMENSIONS)}
-    written = publish.write_segments(_numbered_dimensions(fresh, after), root, release)
-    dims: dict[str, DataFrame] = {}
-    for table, path in written.items():
-        dims[table] = spark.read.parquet(*base.tables[table], path)
-    fact = build_fact(new_lines, dims, offset=maxima.get("fact_admissions", 0))
+    written, dims = add_members(spark, base, release, new_lines)
+    fact = build_fact(new_lines, dims, offset=base.notes["max_keys"].get("fact_admissions") or 0)
     written["fact_admissions"] = publish.write_segment(fact, root, release, "fact_admissions")
     added = Star(**{table: spark.read.parquet(path) for table, path in written.items()})
     notes = validate_star(added, new_lines, star, base.notes)
