@@ -30,6 +30,7 @@ SAMPLE_ROWS = 6000
 # On ratings held out from fitting, good texts hardly ever fall below it, and most toxic ones do.
 KEEP_PROBABILITY = 0.7
 # Standard deviations by which a feature must stand out to get a weight, and how many n-grams and stems get one.
+# With tens of thousands of weights the model fits its sample better, but lets through several times as many toxic texts.
 TELLING = 5.0
 CHOSEN_GRAMS, CHOSEN_STEMS = 300, 60
 

@@ -152,7 +152,7 @@ def any_repeated(repeated: list[np.ndarray], first: np.ndarray, times: np.ndarra
 
 
 STRINGS = Scheme(
-    STRING_BYTES, GRAM_BYTES, 8, read_bytes, repeated_places, lambda first, times: times > 1, any_repeated, "uint8", "bool"
+    STRING_BYTES, GRAM_BYTES, 8, read_bytes, repeated_places, any_repeated, "uint8", "bool"
 )
 
 

@@ -147,7 +147,7 @@ def held_earlier(holders: list[np.ndarray], first: np.ndarray, times: np.ndarray
 
 
 PASSAGES = Scheme(
-    PASSAGE_WORDS, GRAM_WORDS, 1, read_words, first_holders, lambda first, times: first, held_earlier, "uint32", "int64"
+    PASSAGE_WORDS, GRAM_WORDS, 1, read_words, first_holders, held_earlier, "uint32", "int64"
 )
 
 

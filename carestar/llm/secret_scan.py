@@ -63,7 +63,10 @@ def linked_parts(text: str, base: list[tuple[int, int, str]], reach: int = SCOPE
     weak = [(*m.span(), "secret") for m in ASSIGN.finditer(text) if 4 <= len(m[2]) < MIN_ASSIGNED]
     weak += [(*m.span(), "secret") for m in TOKEN.finditer(text) if _mixed(m[0])]
     strong = [b for b in base if b[2] == "assign"]
-    weak = [w for w in weak if not any(s < w[1] and w[0] < e for s, e, _ in strong)]
+    # Strong spans ascend without overlap: only the first that ends behind a weak one's start can meet it.
+    starts, ends = (np.array([b[i] for b in strong] + [len(text) + 1], dtype=np.int64) for i in (0, 1))
+    behind = np.searchsorted(ends, np.array([s for s, _, _ in weak], dtype=np.int64), "right")
+    weak = [w for w, start in zip(weak, starts[behind], strict=True) if start >= w[1]]
     at = np.array([s for s, _, _ in weak], dtype=np.int64)
     weak = [w for w, held in zip(weak, _near(at, identifiers, reach), strict=True) if held]
     secrets = np.array(sorted(s for s, _, _ in [*weak, *strong]), dtype=np.int64)

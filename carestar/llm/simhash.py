@@ -28,6 +28,8 @@ LOW_DIGITS = np.uint64(0x5555555555555555)
 FIXED_BLOCKS = 3
 # Fingerprints of one cell that a task compares with each other; fuller cells are split into pairs of parts.
 CELL_ROWS = 2000
+# Rows that a task compares, about.
+TASK_ROWS = 250_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -115,8 +117,9 @@ def _fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cell", "bits", "item"])
 
     cells = distinct.select("bits", "item").mapInArrow(placed, "cell long, bits long, item long")
-    full = cells.groupBy("cell").count().where(F.col("count") > CELL_ROWS)
-    full = full.select("cell", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("parts"))
+    sizes = cells.groupBy("cell").count().withColumn("parts", F.ceil(F.col("count") / CELL_ROWS).cast("int"))
+    full = sizes.where("parts > 1").select("cell", "parts")
+    tasks = 1 + (sizes.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0) // TASK_ROWS
     own = F.pmod(F.xxhash64("bits"), F.coalesce("parts", F.lit(1))).cast("int")
     # A row of a split cell goes to a group for each other part, and to one for its own part.
     spread = cells.join(full, "cell", "left").select(
@@ -138,7 +141,7 @@ def _fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             a, b = near_links(cell, part, bits.view(np.uint64), item, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return groups.repartition("cell").mapInArrow(linked, "a long, b long")
+    return groups.repartition(tasks, "cell").mapInArrow(linked, "a long, b long")
 
 
 def simhash_groups(

@@ -18,7 +18,7 @@ from carestar.llm.language import detect_languages, held_out, learn_languages
 from carestar.llm.mixing import mixed_documents, mixing_plan
 from carestar.llm.piece_codec import encode_digests, encode_documents
 from carestar.llm.quality import fit_on_ratings, grade_documents
-from carestar.llm.secret_scan import redact_secrets, scan_secrets
+from carestar.llm.secret_scan import ASSIGN, linked_parts, redact_secrets, scan_secrets
 from carestar.llm.simhash import simhash_groups
 from tests.llm.made_up import ODD, SCHEMA, documents, sentences
 
@@ -54,6 +54,18 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(s, e, ("assign", "access", "hex")[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
+def test_long_lists_of_credentials_are_scanned_in_one_go():
+    # Made-up accounts with weak passwords and strong ones, which a pairwise comparison would take minutes for.
+    text = "".join(f"login: user{n} password=abc{n % 10} secret=abcdefgh{n:08d}\n" for n in range(20_000))
+    base = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    kinds = Counter(kind for _, _, kind in linked_parts(text, base))
+    assert len(base) == 20_000 and kinds == {"secret": 20_000, "account": 20_000}
+    # A bare token within a strong span is no part of its own.
+    token = "Ab1" * 13 + "C"
+    inner = f"login: someone secret={token}"
+    assert [k for _, _, k in linked_parts(inner, [(15, len(inner), "assign")])] == ["account"]
+
+
 def test_secrets_are_found_and_masked(spark):
     docs = documents(spark, SECRETS + ODD)
     found = scan_secrets(docs).collect()
