@@ -86,10 +86,15 @@ def _joined(base: Release | None, added: Release) -> Release:
     return Release(added.root, added.release, tables, added.notes, added.number)
 
 
+def finished_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each finished run under ``root``; fails if there is none."""
+    return spark.read.schema(FINISHED_SCHEMA).json(f"{root.rstrip('/')}/finished")
+
+
 def current(spark: SparkSession, root: str) -> Release | None:
     """What the finished runs under ``root`` have published, or None when there is none."""
     try:
-        finished = spark.read.schema(FINISHED_SCHEMA).json(f"{root.rstrip('/')}/finished")
+        finished = finished_runs(spark, root)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -110,13 +115,6 @@ def read_published(spark: SparkSession, root: str, table: str, release: Release
     return spark.read.parquet(*rel.paths(table))
 
 
-def publish_batch(spark: SparkSession, root: str, batch: int, table: str, rows: DataFrame, adds: bool) -> None:
-    """Publish one micro-batch of a stream: new rows of ``table``, or without ``adds`` all of them."""
-    release = new_release_id()
-    tables = {table: [write_segment(rows, root, release, table)]}
-    commit(spark, root, Release(root, release, tables, {"batch": batch}), adds)
-
-
 def has_batch(base: Release | None, batch: int) -> bool:
     """Whether a micro-batch is already published, as when it is replayed after a restart."""
     return base is not None and base.notes["batch"] >= batch
