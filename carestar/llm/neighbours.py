@@ -72,7 +72,7 @@ class CollisionIndex:
 def nearest_neighbours(items: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` nearest items found for each query by Euclidean distance, nearest first.
 
-    Both tables have ``item`` (an integer id) and ``vector``; all vectors have the same length. Returns
+    Both tables have ``item`` (an integer id) and ``vector``; only vectors of the same length are compared. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance. Rows with the query's
     own id aren't its neighbours. Ties go to the smaller id. Vectors that are null, zero or hold null
     or non-finite components take no part; a query without any candidate has no rows.

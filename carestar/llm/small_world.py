@@ -309,15 +309,15 @@ def near_duplicate_vectors(
 
     Returns the id (an integer), ``n_links`` (other rows linked directly), ``component_id`` (smallest
     id reachable by links) and ``kept`` (the row has that id). Equal vectors are searched once. Vectors
-    that are null, zero or hold null or non-finite components link with nothing. All others have the
-    same length.
+    that are null, zero or hold null or non-finite components link with nothing, nor do vectors of
+    different lengths.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     distinct = rows.where(usable("vector") & F.col("id").isNotNull()).groupBy("vector")
     distinct = checkpointed(distinct.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
     items = distinct.withColumn("home", part_of("shard", parts_for(distinct, SHARD_ROWS)))
     graph = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in items.schema) + ", place long, links array<int>, beam long"
-    graphs = stored(items.groupBy("home").applyInArrow(lambda shard: with_graph(shard, min_cosine), graph))
+    graphs = stored(items.groupBy("home", F.size("vector")).applyInArrow(lambda shard: with_graph(shard, min_cosine), graph))
 
     search = partial(shard_links, least=min_cosine)
     found = checkpointed(search_shards(graphs, items, search, "a long, b long, home int, links long", SHARD_ROWS, QUERY_ROWS))

@@ -43,13 +43,14 @@ def search_shards(
 ) -> DataFrame:
     """Apply ``search`` to each shard of ``items`` together with each block of ``queries``.
 
-    Both tables have an ``item`` id that spreads their rows. ``search`` gets the rows of a shard and
-    of a block, and builds whatever index it needs: a block is large enough to be worth one. Tasks
-    get more as the tables grow, but none gets larger.
+    Both tables have an ``item`` id that spreads their rows, and a ``vector``. ``search`` gets the rows of a
+    shard and of a block, and builds whatever index it needs: a block is large enough to be worth one. Vectors of
+    different lengths never meet. Tasks get more as the tables grow, but none gets larger.
     """
     shards, blocks = parts_for(items, shard_rows), parts_for(queries, query_rows)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     stored = items.select(part_of("shard", shards).alias("shard"), every(blocks).alias("block"), *items.columns)
     asked = queries.select(every(shards).alias("shard"), part_of("block", blocks).alias("block"), *queries.columns)
-    pairs = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    key = ["shard", "block", F.size("vector")]
+    pairs = stored.groupBy(*key).cogroup(asked.groupBy(*key))
     return pairs.applyInArrow(lambda shard, block: search(shard, block), schema)

@@ -102,6 +102,16 @@ def test_links_count_at_both_ends(spark, monkeypatch):
     assert {r.counted: r.links for r in link_counts(found.union(compared)).collect()} == {1: 1, 2: 8, 3: 1}
 
 
+def test_vectors_of_other_lengths_are_apart(spark):
+    # Three short vectors could be read as two longer ones.
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [1.0])]
+    items = spark.createDataFrame(rows, "item long, vector array<double>")
+    near = nearest_neighbours(items, items, 1).select("query_id", "vec_id").collect()
+    assert sorted(map(tuple, near)) == [(1, 2), (2, 1), (3, 2), (4, 5), (5, 4)]
+    groups = near_duplicate_vectors(items, "item", "vector").collect()
+    assert sorted((r.item, r.n_links, r.component_id) for r in groups) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item long, vector array<double>")
     assert nearest_neighbours(items, items).count() == 0
