@@ -1,8 +1,8 @@
 """Removing byte strings that occur more than once in a corpus, by suffix arrays.
 
 Each shard of segments gets a suffix array by Larsson and Sadakane's refinement, in which only groups of
-suffixes that still look alike are sorted further, and the common prefixes of neighbours by Kasai's rule, for
-all segments side by side. A shard too large for one array gets several, which are merged by binary search.
+suffixes that still look alike are sorted further. On the way it has the groups that agree in exactly the
+bytes that count, so no common prefixes have to be measured afterwards. A shard too large for one array gets several, which are merged by binary search.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def read_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class SuffixArray:
-    """Sorted suffixes of segments, and which of their neighbours share their first ``length`` bytes."""
+    """Sorted suffixes of segments, and where their first ``length`` bytes (7 or more) change."""
 
     def __init__(self, segments: list[np.ndarray], length: int):
         self.length = length
@@ -48,14 +48,14 @@ class SuffixArray:
         self.codes = symbols[:size].copy()
         for k in range(1, PACKED):
             self.codes = self.codes << np.uint64(SYMBOL_BITS) | symbols[k : k + size]
-        self.order = self._refined()
-        self.common = self._common_prefixes()
+        self.order, self.heads = self._refined()
 
-    def _refined(self) -> np.ndarray:
+    def _refined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes in order, and the places at which their first ``length`` symbols change."""
         order = np.argsort(self.codes)
         size, places, keys = len(order), np.arange(len(order)), self.codes[order]
         rank = np.zeros(size + 1, np.int64)
-        depth, sorted_items = PACKED, order
+        depth, sorted_items, first = PACKED, order, None
         while True:
             # Groups that agree so far are numbered by their first place; only those of several go on.
             begins = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -63,42 +63,20 @@ class SuffixArray:
             members = np.diff(heads, append=len(keys))
             rank[sorted_items] = np.repeat(places[heads], members) + 1
             places = places[np.repeat(members > 1, members)]
+            if first is None and (depth == self.length or not len(places)):
+                changes = np.zeros(size, bool)
+                changes[rank[:-1] - 1] = True
+                first = np.flatnonzero(changes)
             if not len(places):
-                return order
+                return order, first
+            # Groups of exactly ``length`` symbols are met on the way: a step may overlap what is known.
+            ahead = self.length - depth if depth < self.length < 2 * depth else depth
             items = order[places]
-            keys = rank[items] << 32 | rank[np.minimum(items + depth, size)]
+            keys = rank[items] << 32 | rank[np.minimum(items + ahead, size)]
             sorting = np.argsort(keys)
             keys, sorted_items = keys[sorting], items[sorting]
             order[places] = sorted_items
-            depth *= 2
-
-    def _common_prefixes(self) -> np.ndarray:
-        """Bytes that each suffix in order shares with the one before, as far as ``length``.
-
-        A suffix shares at most one byte less than the suffix a byte earlier does, so comparing goes on from there.
-        """
-        size = len(self.order)
-        before = np.empty(size, np.int64)
-        before[self.order[1:]], before[self.order[0]] = self.order[:-1], size
-        codes = np.concatenate([self.codes, np.zeros(self.length + PACKED, np.uint64)])
-        shared = np.zeros(size, np.int64)
-        lanes = np.argsort(-self.sizes, kind="stable")
-        known = np.zeros(len(lanes), np.int64)
-        for step in range(int(self.sizes.max(initial=0))):
-            active = int(np.searchsorted(-self.sizes[lanes], -step, "left"))
-            here = self.starts[lanes[:active]] + step
-            there = before[here]
-            known = np.maximum(known[:active] - 1, 0)
-            going = np.flatnonzero(there < size)
-            while len(going):
-                differing = codes[here[going] + known[going]] ^ codes[there[going] + known[going]]
-                # Without the bit after the highest, rounding can't carry into the exponent.
-                highest = np.frexp((differing & ~(differing >> np.uint64(1))).astype(np.float64))[1]
-                known[going] += PACKED - (highest + SYMBOL_BITS - 1) // SYMBOL_BITS
-                going = going[(differing == 0) & (known[going] < self.length)]
-            known = np.minimum(known, self.length)
-            shared[here] = known
-        return shared[self.order]
+            depth += ahead
 
     def counts(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each string of ``length`` bytes occurs, at every place, and a place for each distinct one in order."""
@@ -106,11 +84,10 @@ class SuffixArray:
         for_each = self.sizes - self.length + 1
         places = np.repeat(self.starts - np.cumsum(for_each) + for_each, for_each) + np.arange(for_each.sum())
         weight[places] = np.repeat(times, for_each)
-        heads = np.flatnonzero(self.common < self.length)
-        total = np.add.reduceat(weight[self.order], heads)
+        total = np.add.reduceat(weight[self.order], self.heads)
         out = np.empty(len(self.order), np.int64)
-        out[self.order] = np.repeat(total, np.diff(heads, append=len(self.order)))
-        return out, self.order[heads[total > 0]]
+        out[self.order] = np.repeat(total, np.diff(self.heads, append=len(self.order)))
+        return out, self.order[self.heads[total > 0]]
 
     def strings(self, places: np.ndarray) -> np.ndarray:
         windows = np.lib.stride_tricks.sliding_window_view(self.bytes, self.length)[places]

@@ -122,6 +122,14 @@ def test_suffixes_are_sorted():
     assert ends == sorted(ends)
 
 
+@pytest.mark.parametrize("length", [7, 9, 12, 30])
+def test_sorting_finds_where_the_first_symbols_change(length):
+    array = SuffixArray(small_segments(2, 2, 12), length)
+    symbols = np.concatenate([array.codes >> np.uint64(54), np.zeros(length, np.uint64)])
+    begins = [symbols[p : p + length].tolist() for p in array.order]
+    assert array.heads.tolist() == [k for k in range(len(begins)) if not k or begins[k] != begins[k - 1]]
+
+
 def test_digest_job_reads_whole_table(spark, tmp_path):
     from carestar.llm.repeated_passages import passages_job
 
