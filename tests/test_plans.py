@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from carestar.plans import clinical, demographics, finance, hospitals, master, visits
-from carestar.sources.tables import read_fact, read_star
+from carestar.plans import build, clinical, demographics, finance, hospitals, master, visits
+from carestar.plans.staging import typed_staging
+from carestar.sources.tables import read_fact, read_records, read_star
 
 from .plans_util import plan_text
 
@@ -54,3 +55,8 @@ def test_slice_filters_reach_the_scan(spark, data_root):
 def test_first_visit_uses_partial_aggregation_not_a_window(spark, data_root):
     plan = plan_text(demographics.patients_by_first_visit_age(read_star(spark, f"{data_root}/sf0.001")))
     assert "partial_min" in plan
+
+
+def test_dimensions_number_only_their_own_members(spark, data_root):
+    dims = build.build_dimensions(typed_staging(read_records(spark, f"{data_root}/sf0.001")))
+    assert "ReadSchema: struct<provider_name:string>" in plan_text(dims["dim_insurance"])
