@@ -57,6 +57,13 @@ def test_first_visit_uses_partial_aggregation_not_a_window(spark, data_root):
     assert "partial_min" in plan
 
 
+def test_dashboard_tasks_grow_in_number_with_the_admissions(spark, data_root, monkeypatch):
+    monkeypatch.setattr(master, "COUNTED_ROWS", 100)
+    star = read_star(spark, f"{data_root}/sf0.001")
+    plan = plan_text(master.dashboard_totals(star))
+    assert f", {1 + star.fact.count() // 100}), REPARTITION_BY_NUM" in plan and "Expand" not in plan
+
+
 def test_dimensions_number_only_their_own_members(spark, data_root):
     dims = build.build_dimensions(typed_staging(read_records(spark, f"{data_root}/sf0.001")))
     assert "ReadSchema: struct<provider_name:string>" in plan_text(dims["dim_insurance"])
