@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from carestar.plans import build, clinical, demographics, finance, hospitals, master, visits
-from carestar.plans.staging import typed_staging
+from carestar.plans.staging import staging_duplicate_rows, typed_staging
+from carestar.plans.stays import stay_curve_by_condition
 from carestar.sources.tables import read_fact, read_records, read_star
 
 from .plans_util import plan_text
@@ -67,3 +69,10 @@ def test_dashboard_tasks_grow_in_number_with_the_admissions(spark, data_root, mo
 def test_dimensions_number_only_their_own_members(spark, data_root):
     dims = build.build_dimensions(typed_staging(read_records(spark, f"{data_root}/sf0.001")))
     assert "ReadSchema: struct<provider_name:string>" in plan_text(dims["dim_insurance"])
+
+
+@pytest.mark.parametrize("report", [staging_duplicate_rows, stay_curve_by_condition])
+def test_lines_are_compared_without_moving_their_texts(spark, data_root, report):
+    plan = plan_text(report(read_records(spark, f"{data_root}/sf0.001")))
+    moved = " ".join(re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan))
+    assert "digest#" in moved and "doctor#" not in moved
