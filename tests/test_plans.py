@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from carestar.plans import build, clinical, demographics, finance, hospitals, master, visits
+from carestar.plans import build, clinical, demographics, finance, hospitals, master, quality, visits
 from carestar.plans.staging import staging_duplicate_rows, typed_staging
 from carestar.plans.stays import stay_curve_by_condition
 from carestar.sources.tables import read_fact, read_records, read_star
@@ -76,3 +76,7 @@ def test_lines_are_compared_without_moving_their_texts(spark, data_root, report)
     plan = plan_text(report(read_records(spark, f"{data_root}/sf0.001")))
     moved = " ".join(re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan))
     assert "digest#" in moved and "doctor#" not in moved
+
+
+def test_reference_check_does_not_multiply_admissions(spark, data_root):
+    assert "Generate" not in plan_text(quality.foreign_key_check(read_star(spark, f"{data_root}/sf0.001")))
