@@ -43,11 +43,14 @@ class PrefixFilter:
         parts = members.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part"))
         filled = parts.agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).collect()
         self.parts = {row["part"]: bytes(row["bits"]) for row in filled}
+        self.seeds: dict[str, int] = {}
 
     def may_hold(self, lang: str, term: bytes) -> bool:
-        # The same hash as Spark's, which chains its columns by their seeds.
-        bit = xxhash.xxh64_intdigest(term, xxhash.xxh64_intdigest(lang.encode(), 42))
-        bit = (bit - (bit >> 63 << 64)) % FILTER_BITS
+        # The same hash as Spark's, which chains its columns by their seeds. Its sign doesn't change the last bits.
+        seed = self.seeds.get(lang)
+        if seed is None:
+            seed = self.seeds[lang] = xxhash.xxh64_intdigest(lang.encode(), 42)
+        bit = xxhash.xxh64_intdigest(term, seed) % FILTER_BITS
         part = self.parts.get(bit >> 15)
         return part is not None and part[(bit & 32767) >> 3] >> (bit & 7) & 1 == 1
 
