@@ -11,7 +11,7 @@ Surrogate keys are dense (1..N) and follow the natural-key order for dimensions
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -27,7 +27,9 @@ from carestar.plans.staging import all_keys_present, standardise, typed_staging
 from carestar.schema import (
     DECODED_COLUMNS,
     DIMENSIONS,
+    DOCTORS,
     FACT_COLUMNS,
+    PATIENTS,
     RECORDS_SCHEMA,
     STAGING_COLUMNS,
     STAGING_FIELDS,
@@ -46,8 +48,8 @@ class StarCheckError(RuntimeError):
     """A built table broke a key, reference or required-column rule; nothing was published."""
 
 
-def _computed(keys: DataFrame) -> DataFrame:
-    """``keys`` written once to the shared folder, as numbering reads them repeatedly."""
+def computed(keys: DataFrame) -> DataFrame:
+    """``keys`` written once to the shared folder, for steps that read them repeatedly or plan by their size."""
     path = f"{work_root(keys.sparkSession)}/keys/{publish.new_release_id()}"
     keys.write.parquet(path)
     return keys.sparkSession.read.schema(keys.schema).parquet(path)
@@ -65,7 +67,7 @@ def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0) -> Data
 
 
 def _numbered_members(members: DataFrame, dim: Dimension, offset: int) -> DataFrame:
-    numbered = number_rows(_computed(members), dim.columns, dim.key)
+    numbered = number_rows(computed(members), dim.columns, dim.key)
     if offset:
         numbered = numbered.withColumn(dim.key, F.col(dim.key) + F.lit(offset))
     return numbered.select(dim.key, *dim.columns)
@@ -89,54 +91,71 @@ def build_dimensions(staging: DataFrame, base: Star | None = None, after: Mappin
         return dict(zip([d.table for d in DIMENSIONS], pool.map(build, DIMENSIONS)))
 
 
-def _resolve_keys(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Swap natural keys of lines for dimension keys; a line without a member drops out.
+# Dimensions that grow with the admissions; the others stay small.
+GROWING = (PATIENTS, DOCTORS)
 
-    Small dimensions are broadcast by the planner from their stored sizes; the patient and
-    doctor dimensions grow with the data and join by shuffle when they are large, with adaptive
-    execution splitting a skewed key. They come last, when keys have replaced most of the text.
+
+def _resolve_keys(lines: DataFrame, dims: Mapping[str, DataFrame], wanted: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Swap natural keys of lines for the keys of the ``wanted`` dimensions; a line without a member drops out.
+
+    Small dimensions are broadcast by the planner from their stored sizes and come first; patients and
+    doctors join by shuffle when they are large, with adaptive execution splitting a skewed key. Patients
+    go before doctors, as their key replaces more text.
     """
     joined = lines
-    for d in reversed(DIMENSIONS):
+    for d in sorted(wanted, key=lambda d: d in GROWING):
         members = dims[d.table].select(d.key, *[F.col(c).alias(s) for c, s in zip(d.columns, d.sources)])
         joined = joined.join(members, list(d.sources), "inner")
     return joined
 
 
-def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact columns (without admission_id) for lines whose eight natural keys are present."""
-    kept = lines.where(all_keys_present())
-    resolved = _resolve_keys(kept, dims)
-    return resolved.select(
-        "source_row_id",
-        *[d.key for d in DIMENSIONS],
+def _measures() -> list[Column]:
+    """The fact's columns besides its keys, from those of a line."""
+    return [
         F.col("age").alias("patient_age"),
         F.col("date_of_admission").alias("admission_date"),
-        "discharge_date",
-        "admission_type",
-        "room_number",
-        "billing_amount",
-        "test_results",
+        F.col("discharge_date"),
+        F.col("admission_type"),
+        F.col("room_number"),
+        F.col("billing_amount"),
+        F.col("test_results"),
         days_between("discharge_date", "date_of_admission").alias("length_of_stay"),
-    )
+    ]
+
+
+def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact columns (without admission_id) for lines whose eight natural keys are present."""
+    resolved = _resolve_keys(lines.where(all_keys_present()), dims)
+    return resolved.select("source_row_id", *[d.key for d in DIMENSIONS], *_measures())
 
 
 def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame], offset: int = 0) -> DataFrame:
     """Admissions numbered offset+1.. in line order, with the fifteen star columns.
 
-    ``dims`` hold a member for every line with all natural keys, so these lines tell the numbers.
+    ``dims`` hold a member for every line with all natural keys, so these lines tell the numbers. Numbering,
+    and finding patients and doctors, moves only what each needs. The rest of a line moves once, to meet
+    the results by its ``source_row_id``, which no two lines share.
     """
     kept = lines.where(all_keys_present())
-    numbered = number_rows(fact_rows(lines, dims), ["source_row_id"], "admission_id", keys=kept)
+    small = [d for d in DIMENSIONS if d not in GROWING]
+    fact = _resolve_keys(kept.select("source_row_id", *_measures(), *[s for d in small for s in d.sources]), dims, small)
+    numbered = number_rows(computed(kept.select("source_row_id")), ["source_row_id"], "admission_id")
     if offset:
         numbered = numbered.withColumn("admission_id", F.col("admission_id") + F.lit(offset))
-    return numbered.select(*STAR_FACT_COLUMNS)
+    fact = fact.join(numbered, "source_row_id")
+    for d in GROWING:
+        found = _resolve_keys(kept.select("source_row_id", *d.sources), dims, [d])
+        fact = fact.join(found.select("source_row_id", d.key), "source_row_id")
+    return fact.select(*STAR_FACT_COLUMNS)
 
 
 def decode(star: Star) -> DataFrame:
-    """The fact with every key replaced by its member's stored text, one row per admission."""
+    """The fact with every key replaced by its member's stored text, one row per admission.
+
+    Patients come last, as their text is the longest that would move with an admission.
+    """
     joined = star.fact
-    for d in DIMENSIONS:
+    for d in (DOCTORS, PATIENTS, *(d for d in DIMENSIONS if d not in GROWING)):
         joined = joined.join(star.dimension(d.table), d.key, "inner")
     return joined.select(
         "source_row_id",
@@ -305,7 +324,7 @@ def load_plain_files(spark: SparkSession, path: str, root: str, **csv_options: s
     """
     lines = read_plain(spark, path, T.StructType(list(STAGING_FIELDS)), **csv_options)
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
-    numbered = number_rows(_computed(placed), ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
+    numbered = number_rows(computed(placed), ["_file", "_block", "_place"], "line_number").select("line_number", *STAGING_COLUMNS)
     release = publish.new_release_id()
     written = publish.write_segment(numbered, root, release, "staging")
     return publish.commit(spark, root, publish.Release(root, release, {"staging": [written]}))
