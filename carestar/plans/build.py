@@ -267,6 +267,15 @@ def add_members(
     return written, {table: spark.read.parquet(*base.tables[table], path) for table, path in written.items()}
 
 
+def lines_not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of ``batch`` whose number isn't in ``stored``.
+
+    The numbers alone are compared first. Mostly none is stored already, and then no line has to move.
+    """
+    taken = computed(batch.select("source_row_id").join(stored.select("source_row_id"), "source_row_id", "left_semi"))
+    return batch.join(taken, "source_row_id", "left_anti")
+
+
 def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Release:
     """Append staging lines to the star published under ``root`` without renumbering anything.
 
@@ -280,9 +289,7 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> publish.Re
         return build_star(spark, batch, root)
     star = star_from_release(spark, base)
     staged_before = publish.read_published(spark, root, "staging", base)
-    lines = batch.select("source_row_id", *STAGING_COLUMNS).join(
-        staged_before.select("source_row_id"), "source_row_id", "left_anti"
-    )
+    lines = lines_not_in(batch.select("source_row_id", *STAGING_COLUMNS), staged_before)
     if lines.isEmpty():
         return base
     release = publish.new_release_id()
