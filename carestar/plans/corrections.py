@@ -14,6 +14,7 @@ from carestar.plans.build import (
     StarCheckError,
     add_members,
     build_fact,
+    computed,
     fact_rows,
     star_from_release,
     validate_star,
@@ -25,9 +26,13 @@ from carestar.sources.tables import Star
 
 
 def _changed(given: DataFrame, stored: DataFrame) -> DataFrame:
-    """The given lines whose number is stored with other values."""
+    """The given lines whose number is stored with other values.
+
+    Stored lines are first reduced to those numbers, so that few of them move.
+    """
     new = given.select("source_row_id", F.struct(*STAGING_COLUMNS).alias("new"))
-    old = stored.select("source_row_id", F.struct(*STAGING_COLUMNS).alias("old"))
+    met = stored.join(given.select("source_row_id"), "source_row_id", "left_semi")
+    old = met.select("source_row_id", F.struct(*STAGING_COLUMNS).alias("old"))
     return new.join(old, "source_row_id").where(~F.col("new").eqNullSafe(F.col("old"))).select("source_row_id", "new.*")
 
 
@@ -57,7 +62,7 @@ def apply_corrections(spark: SparkSession, root: str, corrections: DataFrame) ->
     base = publish.current(spark, root)
     if base is None:
         raise FileNotFoundError(f"no published star under {root}")
-    given = corrections.select("source_row_id", *STAGING_COLUMNS).distinct()
+    given = computed(corrections.select("source_row_id", *STAGING_COLUMNS).distinct())
     if not given.groupBy("source_row_id").count().where("count > 1").isEmpty():
         raise StarCheckError("different corrections of one line")
     star, release = star_from_release(spark, base), publish.new_release_id()
