@@ -9,7 +9,7 @@ repeated after a lost executor puts every row where it was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,49 @@ def _part(order: Column, bounds: list[Column]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at, step), at + step).otherwise(at))
 
 
+def _bounds(placed: DataFrame, parts: int, count: int) -> list[Column]:
+    """Values of ``_order`` that cut ``placed`` into ``parts`` of about equal size, from a sample."""
+    bounds: list[Column] = []
+    if parts > 1 and count:
+        sample = placed.sample(min(1.0, SAMPLED * parts / count), seed=7).sort("_order").collect()
+        types = [f.dataType for f in placed.schema["_order"].dataType.fields]
+        for place in range(1, parts):
+            if place * len(sample) // parts:
+                values = sample[place * len(sample) // parts]["_order"]
+                names = placed.schema["_order"].dataType.names
+                bounds.append(F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)]))
+    return bounds
+
+
+def _parts(placed: DataFrame, count: int) -> int:
+    at_least = min(placed.sparkSession.sparkContext.defaultParallelism, -(-count // 1000))
+    return max(1, at_least, -(-count // PART_ROWS))
+
+
+def _parted(df: DataFrame, order: Sequence[str], bounds: list[Column]) -> DataFrame:
+    return df.withColumn("_part", _part(_sortable(order), bounds)).repartitionById(len(bounds) + 1, F.col("_part"))
+
+
+def number_values(
+    df: DataFrame, order: Sequence[str], key: str, written: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None
+) -> DataFrame:
+    """The distinct values of the columns ``order``, numbered as ``number_rows`` would number them.
+
+    For columns whose values seldom repeat: they move once, both to find repeats and to be put in order.
+    ``written`` stores the values of each part before their numbers are known. ``keys`` is a cheaper table
+    with about the same values, to find the parts from.
+    """
+    placed = (keys or df).select(_sortable(order).alias("_order"))
+    count = placed.count()
+    bounds = _bounds(placed, _parts(placed, count), count)
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*[F.asc_nulls_last(c) for c in order]))
+    values = written(_parted(df.select(*order), order, bounds).distinct().withColumn("_within", within))
+    sizes = {r["_part"]: r["count"] for r in values.groupBy("_part").count().collect()}
+    offset = partition_offset(sizes, F.col("_part"))
+    number = F.lit(None) if offset is None else offset + F.col("_within")
+    return values.select(*order, number.cast("bigint").alias(key))
+
+
 def number_rows(
     df: DataFrame, order: Sequence[str], key: str, partitions: int | None = None, keys: DataFrame | None = None
 ) -> DataFrame:
@@ -58,20 +101,9 @@ def number_rows(
     themselves. Its columns are read three times, the other columns once. Where ``df`` is costly to
     compute, ``keys`` names a cheaper table that holds the same order columns for the same rows.
     """
-    spark = df.sparkSession
     placed = (keys or df).select(_sortable(order).alias("_order"))
     count = placed.count()
-    at_least = min(spark.sparkContext.defaultParallelism, -(-count // 1000))
-    parts = partitions or max(1, at_least, -(-count // PART_ROWS))
-    bounds: list[Column] = []
-    if parts > 1 and count:
-        sample = placed.sample(min(1.0, SAMPLED * parts / count), seed=7).sort("_order").collect()
-        types = [f.dataType for f in placed.schema["_order"].dataType.fields]
-        for place in range(1, parts):
-            if place * len(sample) // parts:
-                values = sample[place * len(sample) // parts]["_order"]
-                names = placed.schema["_order"].dataType.names
-                bounds.append(F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)]))
+    bounds = _bounds(placed, partitions or _parts(placed, count), count)
     sizes = {0: count} if count else {}
     if bounds:
         counted = placed.groupBy(_part(F.col("_order"), bounds).alias("_part")).count().collect()
@@ -80,5 +112,4 @@ def number_rows(
     if offset is None:
         return df.withColumn(key, F.lit(None).cast("bigint"))
     within = F.row_number().over(Window.partitionBy("_part").orderBy(*[F.asc_nulls_last(c) for c in order]))
-    parted = df.withColumn("_part", _part(_sortable(order), bounds)).repartitionById(len(bounds) + 1, F.col("_part"))
-    return parted.withColumn(key, (offset + within).cast("bigint")).drop("_part")
+    return _parted(df, order, bounds).withColumn(key, (offset + within).cast("bigint")).drop("_part")

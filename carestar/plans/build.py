@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from carestar.functions.measures import days_between
 from carestar.operators.checks import column_rules
-from carestar.operators.numbering import number_rows
+from carestar.operators.numbering import number_rows, number_values
 from carestar.plans.quality import foreign_key_check, star_column_rules
 from carestar.plans.staging import all_keys_present, standardise, typed_staging
 from carestar.schema import (
@@ -56,18 +56,28 @@ def computed(keys: DataFrame) -> DataFrame:
 
 
 def dimension_values(staging: DataFrame, dim: Dimension) -> DataFrame:
-    """Distinct exact natural-key values of ``dim`` in the staging lines (nulls equal each other)."""
+    """Exact natural-key values of ``dim`` in the staging lines, one for each line that has any."""
     renamed = staging.select(*[F.col(s).alias(c) for s, c in zip(dim.sources, dim.columns)])
-    return renamed.where(F.col(dim.columns[0]).isNotNull()).distinct()
+    return renamed.where(F.col(dim.columns[0]).isNotNull())
 
 
-def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0) -> DataFrame:
-    """One member per distinct natural key, numbered offset+1.. in natural-key order."""
-    return _numbered_members(dimension_values(staging, dim), dim, offset)
+def build_dimension(staging: DataFrame, dim: Dimension, offset: int = 0, stored: DataFrame | None = None) -> DataFrame:
+    """One member per distinct natural key (nulls equal each other), numbered offset+1.. in natural-key order.
 
-
-def _numbered_members(members: DataFrame, dim: Dimension, offset: int) -> DataFrame:
-    numbered = number_rows(computed(members), dim.columns, dim.key)
+    With ``stored``, only the members that it lacks.
+    """
+    values = members = dimension_values(staging, dim)
+    # Few patients come twice, so that removing repeats first would only move them once more.
+    if dim is not PATIENTS:
+        members = members.distinct()
+    if stored is not None:
+        known = stored.select(*[F.col(c).alias(f"_{c}") for c in dim.columns])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in dim.columns])
+        members = members.join(known, same, "left_anti")
+    if dim is PATIENTS:
+        numbered = number_values(members, dim.columns, dim.key, computed, keys=values)
+    else:
+        numbered = number_rows(computed(members), dim.columns, dim.key)
     if offset:
         numbered = numbered.withColumn(dim.key, F.col(dim.key) + F.lit(offset))
     return numbered.select(dim.key, *dim.columns)
@@ -80,12 +90,7 @@ def build_dimensions(staging: DataFrame, base: Star | None = None, after: Mappin
     """
 
     def build(dim: Dimension) -> DataFrame:
-        members = dimension_values(staging, dim)
-        if base:
-            stored = base.dimension(dim.table).select(*[F.col(c).alias(f"_{c}") for c in dim.columns])
-            same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in dim.columns])
-            members = members.join(stored, same, "left_anti")
-        return _numbered_members(members, dim, (after or {}).get(dim.table) or 0)
+        return build_dimension(staging, dim, (after or {}).get(dim.table) or 0, base.dimension(dim.table) if base else None)
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         return dict(zip([d.table for d in DIMENSIONS], pool.map(build, DIMENSIONS)))
