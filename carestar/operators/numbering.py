fact_clustered_write: compute each row's place once

Symptom: storing 1.2 million admissions in blocks took 3,026 CPU seconds per GB of input (JVM, Python and GC).
Evidence: one stage, counting the rows of each part, took 57 of about 80 JVM CPU seconds; it worked out a row's place on the curve again at every halving step, in interpreted code. The whole numbering also ran twice, only to find the last block.
Fix: number_rows finds a row's part in compiled steps that share one computed order, and sorts its sample without reading the input again; the last block follows from the row count.
Effect: at 1 GB of input CPU 1906 -> 475 s, shuffle 1.98 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.86 GB, longest task 121 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 15251 -> 1798 s, shuffle 11.70 -> 10.21 GB, spill 3.74 -> 3.74 GB, read 5.97 -> 5.07 GB, longest task 490 -> 28 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1950 -> 411 s, shuffle 1.96 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.86 GB, longest task 124 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -40,20 +40,24 @@ def _sortable(order: Sequence[str]) -> Column:
     return F.struct(*[x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
 
 
-def _part(order: Column, bounds: list[Column]) -> Column:
-    """How many of the ascending ``bounds`` lie at or below ``order``, found by halving."""
-    if not bounds:
-        return F.lit(0)
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
-    below = lambda at, step: F.get(F.array(*bounds), at + step - 1) <= order
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at, step), at + step).otherwise(at))
+def _with_part(df: DataFrame, order: Column, bounds: list[Column]) -> DataFrame:
+    """``df`` with ``_part``: how many of the ascending ``bounds`` lie at or below ``order``, found by halving.
+
+    Each step is a column that the next one builds on, so ``order`` is computed once for a row, in compiled code.
+    """
+    placed = df.withColumns({"_order": order, "_part": F.lit(0)})
+    for step in (1 << k for k in reversed(range(len(bounds).bit_length()))):
+        below = F.get(F.array(*bounds), F.col("_part") + F.lit(step - 1)) <= F.col("_order")
+        placed = placed.withColumn("_part", F.when(below, F.col("_part") + F.lit(step)).otherwise(F.col("_part")))
+    return placed.drop("_order")
 
 
 def _bounds(placed: DataFrame, parts: int, count: int) -> list[Column]:
     """Values of ``_order`` that cut ``placed`` into ``parts`` of about equal size, from a sample."""
     bounds: list[Column] = []
     if parts > 1 and count:
-        sample = placed.sample(min(1.0, SAMPLED * parts / count), seed=7).sort("_order").collect()
+        # Sorted in one task, as a sort over several would first read everything once more to share it out.
+        sample = placed.sample(min(1.0, SAMPLED * parts / count), seed=7).repartition(1).sort("_order").collect()
         types = [f.dataType for f in placed.schema["_order"].dataType.fields]
         for place in range(1, parts):
             if place * len(sample) // parts:
@@ -69,7 +73,7 @@ def _parts(placed: DataFrame, count: int) -> int:
 
 
 def _parted(df: DataFrame, order: Sequence[str], bounds: list[Column]) -> DataFrame:
-    return df.withColumn("_part", _part(_sortable(order), bounds)).repartitionById(len(bounds) + 1, F.col("_part"))
+    return _with_part(df, _sortable(order), bounds).repartitionById(len(bounds) + 1, F.col("_part"))
 
 
 def number_values(
@@ -106,7 +110,7 @@ def number_rows(
     bounds = _bounds(placed, partitions or _parts(placed, count), count)
     sizes = {0: count} if count else {}
     if bounds:
-        counted = placed.groupBy(_part(F.col("_order"), bounds).alias("_part")).count().collect()
+        counted = _with_part(placed, F.col("_order"), bounds).groupBy("_part").count().collect()
         sizes = {r["_part"]: r["count"] for r in counted}
     offset = partition_offset(sizes, F.col("_part"))
     if offset is None:

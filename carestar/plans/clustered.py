@@ -49,11 +49,12 @@ def write_clustered_fact(spark: SparkSession, fact: DataFrame, root: str, block_
     A block is a file of its own, whose statistics let readers pass over it. Small facts get smaller
     blocks, so that there are at least ``LEAST_BLOCKS``.
     """
-    rows = block_rows or max(1, min(BLOCK_ROWS, fact.count() // LEAST_BLOCKS))
+    count = fact.count()
+    rows = block_rows or max(1, min(BLOCK_ROWS, count // LEAST_BLOCKS))
     placed = fact.select(*FACT_COLUMNS).withColumn("_place", curve_place(fact))
     numbered = number_rows(placed, ["_place", *CLUSTERED_BY, "admission_id"], "_row")
     blocks = numbered.withColumn("block", F.expr(f"(_row - 1) div {rows}"))
-    last = blocks.agg(F.max("block")).first()[0] or 0
+    last = max(0, count - 1) // rows
     together = F.expr(f"cast(block div {BLOCKS_TOGETHER} as int)")
     stored = blocks.repartitionById(last // BLOCKS_TOGETHER + 1, together).sortWithinPartitions("_row").drop("_place", "_row")
     release = publish.new_release_id()

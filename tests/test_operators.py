@@ -41,6 +41,15 @@ def test_numbering_moves_rows_once_and_leaves_other_columns_out_of_its_counts(sp
     assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
 
 
+def test_numbering_finds_parts_in_compiled_code(spark):
+    df = spark.range(3000).selectExpr("pmod(hash(id), 100) AS v", "nullif(id % 7, 3) AS w")
+    numbered = number_rows(df, ["w", "v"], "k", partitions=6)
+    assert "lambda" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    rows = sorted(numbered.collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in rows] == list(range(1, 3001))
+    assert [(r["w"] is None, r["w"] or 0, r["v"]) for r in rows] == sorted((r["w"] is None, r["w"] or 0, r["v"]) for r in rows)
+
+
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "v long")
     assert number_rows(df, ["v"], "k").collect() == []
