@@ -137,20 +137,18 @@ def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
 def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame], offset: int = 0) -> DataFrame:
     """Admissions numbered offset+1.. in line order, with the fifteen star columns.
 
-    ``dims`` hold a member for every line with all natural keys, so these lines tell the numbers. Numbering,
-    and finding patients and doctors, moves only what each needs. The rest of a line moves once, to meet
-    the results by its ``source_row_id``, which no two lines share.
+    ``dims`` hold a member for every line with all natural keys, so the lines whose patient was found are all
+    that get a number. Numbering, and finding patients and doctors, moves only what each needs. The rest of a
+    line moves once, to meet the results by its ``source_row_id``, which no two lines share.
     """
     kept = lines.where(all_keys_present())
     small = [d for d in DIMENSIONS if d not in GROWING]
     fact = _resolve_keys(kept.select("source_row_id", *_measures(), *[s for d in small for s in d.sources]), dims, small)
-    numbered = number_rows(computed(kept.select("source_row_id")), ["source_row_id"], "admission_id")
+    found = {d: _resolve_keys(kept.select("source_row_id", *d.sources), dims, [d]).select("source_row_id", d.key) for d in GROWING}
+    numbered = number_rows(computed(found[PATIENTS]), ["source_row_id"], "admission_id")
     if offset:
         numbered = numbered.withColumn("admission_id", F.col("admission_id") + F.lit(offset))
-    fact = fact.join(numbered, "source_row_id")
-    for d in GROWING:
-        found = _resolve_keys(kept.select("source_row_id", *d.sources), dims, [d])
-        fact = fact.join(found.select("source_row_id", d.key), "source_row_id")
+    fact = fact.join(numbered, "source_row_id").join(found[DOCTORS], "source_row_id")
     return fact.select(*STAR_FACT_COLUMNS)
 
 
@@ -207,29 +205,44 @@ def key_profile(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def possible_orphans(fact: DataFrame, profile: Sequence[Mapping]) -> DataFrame:
+    """The admissions with a key that may have no member, judged by the dimensions' ``key_profile``.
+
+    Keys are numbered without gaps, so those between a dimension's smallest and largest key have their member.
+    Parquet passes over blocks that hold no others. Of a dimension with gaps, every key has to be looked up.
+    """
+    of_table = {r["table_name"]: r for r in profile}
+    doubtful = []
+    for d in DIMENSIONS:
+        r, key = of_table[d.table], F.col(d.key)
+        whole = r["rows"] and not r["null_keys"] and not r["repeated_keys"] and r["rows"] == r["max_key"] - r["min_key"] + 1
+        doubtful.append((key < r["min_key"]) | (key > r["max_key"]) if whole else key.isNotNull())
+    return fact.where(reduce(lambda a, b: a | b, doubtful))
+
+
 def validate_star(star: Star, staging: DataFrame, before: Star | None = None, notes: dict | None = None) -> dict:
     """Check keys, references and required columns; return row counts and over-long values.
 
-    Three concurrent jobs: key profile of all seven tables, orphan references, and column rules
-    (staging included). Raises ``StarCheckError`` on a repeated or null key, an orphan reference or a null
+    Key profile of all seven tables and column rules (staging included) run side by side, then orphan
+    references. Raises ``StarCheckError`` on a repeated or null key, an orphan reference or a null
     required value; over-long text is reported, not fatal, since values are kept as received.
 
     For an append, ``star`` holds only the new rows, ``before`` the star they join and ``notes`` what its
     own check returned. New keys have to lie above the old ones, so the old rows needn't be read again.
     """
     staging_rules = column_rules(staging, "staging", list(STAGING_TEXT_LIMITS), limits=STAGING_TEXT_LIMITS)
-    members = {d.table: star.dimension(d.table) for d in DIMENSIONS}
-    if before:
-        members = {t: new.unionByName(before.dimension(t)) for t, new in members.items()}
-    orphans = foreign_key_check(Star(fact=star.fact, **members)).groupBy("key_column")
-    checks = {
-        "profile": key_profile(star),
-        "references": orphans.agg(F.count(F.lit(1)).alias("violations"), F.min("admission_id").alias("first_admission_id")),
-        "rules": reduce(DataFrame.unionByName, [staging_rules, *star_column_rules(star)]),
-    }
+    checks = {"profile": key_profile(star), "rules": reduce(DataFrame.unionByName, [staging_rules, *star_column_rules(star)])}
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:
         results = {k: pool.submit(lambda df: [r.asDict() for r in df.collect()], df) for k, df in checks.items()}
-        profile, fk, rules = (results[k].result() for k in ("profile", "references", "rules"))
+        profile, rules = (results[k].result() for k in ("profile", "rules"))
+    members, fact = {d.table: star.dimension(d.table) for d in DIMENSIONS}, star.fact
+    if before:
+        members = {t: new.unionByName(before.dimension(t)) for t, new in members.items()}
+    else:
+        fact = possible_orphans(fact, profile)
+    orphans = foreign_key_check(Star(fact=fact, **members)).groupBy("key_column")
+    orphans = orphans.agg(F.count(F.lit(1)).alias("violations"), F.min("admission_id").alias("first_admission_id"))
+    fk = [r.asDict() for r in orphans.collect()]
     counts, maxima = (dict((notes or {}).get(k, {})) for k in ("row_counts", "max_keys"))
     broken_keys = [
         r for r in profile if r["null_keys"] or r["repeated_keys"] or (r["rows"] and r["min_key"] <= (maxima.get(r["table_name"]) or 0))
